@@ -88,12 +88,15 @@ def resolve(ingested: DataFrame, order: tuple[str, ...] = ("fetched_at", "fetch_
     The default order is fetch time then fetch id; a stream resolves in landing
     order by passing ``("fetch_id",)``.
     """
-    live = live_sets(ingested)
+    return finish_resolution(resolve_timeline(live_sets(ingested), order))
+
+
+def resolve_timeline(live: DataFrame, order: tuple[str, ...]) -> DataFrame:
+    """Carry the last valid set along ``order`` over rows of :func:`live_sets`."""
     good = F.when(F.col("valid"), F.struct(
         F.col("fetch_id").alias("from_fetch_id"), *[F.col(k) for k in SET_FIELDS]))
-    filled = carry_forward(live.withColumn("_good", good), [F.col(c).asc() for c in order],
-                           "_good", "_last_good")
-    return finish_resolution(filled)
+    return carry_forward(live.withColumn("_good", good), [F.col(c).asc() for c in order],
+                         "_good", "_last_good")
 
 
 def finish_resolution(filled: DataFrame) -> DataFrame:
@@ -102,8 +105,9 @@ def finish_resolution(filled: DataFrame) -> DataFrame:
     has = F.col("_last_good").isNotNull()
     source = (F.when(F.col("valid"), F.lit("live"))
               .when(has, F.lit("cache")).otherwise(F.lit("default")))
+    extra = [c for c in ("_carrier",) if c in filled.columns]
     return filled.select(
-        "fetch_id", "fetched_at", source.alias("source"),
+        "fetch_id", "fetched_at", source.alias("source"), *extra,
         *[F.when(has, F.col(f"_last_good.{k}")).otherwise(F.lit(d[k])).alias(k)
           for k in SET_FIELDS],
         F.col("_last_good.from_fetch_id").alias("from_fetch_id"))
@@ -123,9 +127,13 @@ def current_set(resolved: DataFrame) -> DataFrame:
 
 def newest_valid(ingested: DataFrame) -> DataFrame:
     """The cache content: the newest valid set by fetch time, then id; empty if none."""
-    live = live_sets(ingested).where("valid")
-    newest = live.agg(F.max_by(F.struct("fetch_id", "fetched_at", *SET_FIELDS),
-                               F.struct("fetched_at", "fetch_id")).alias("r"))
+    return newest_valid_by(live_sets(ingested).where("valid"), ("fetched_at", "fetch_id"))
+
+
+def newest_valid_by(good: DataFrame, order: tuple[str, ...]) -> DataFrame:
+    """The last row of valid sets ``good`` in ``order``; empty if there is none."""
+    newest = good.agg(F.max_by(F.struct("fetch_id", "fetched_at", *SET_FIELDS),
+                               F.struct(*order)).alias("r"))
     return newest.where(F.col("r").isNotNull()).select(
         "r.fetch_id", "r.fetched_at", *[f"r.{k}" for k in SET_FIELDS])
 
