@@ -13,7 +13,7 @@ expansion of the double, obtained JVM-side, so no Python runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from officeflow.functions.text import strip_ws
@@ -32,10 +32,28 @@ def _as_col(col: Column | str) -> Column:
 
 
 def parse_amount(text: Column | str) -> Column:
-    """The double nearest the stripped text, or NULL when it is not a plain finite number."""
+    """The double nearest the stripped text, or NULL when it is not a plain finite number.
+
+    A single expression for one-off use; over a table prefer :func:`with_amount`,
+    which strips each value once.
+    """
     stripped = strip_ws(text)
     value = F.when(stripped.rlike(NUMBER_PATTERN), stripped.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
+
+
+def with_amount(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out``: :func:`parse_amount` of column ``text``, computed in three projections.
+
+    The stripped text and the raw cast each feed two later expressions; as
+    separate projections they are evaluated once per row instead of being
+    repeated inside the conditional expressions.
+    """
+    s, raw = f"_{out}_stripped", f"_{out}_raw"
+    return (df.withColumn(s, strip_ws(F.col(text)))
+            .withColumn(raw, F.when(F.col(s).rlike(NUMBER_PATTERN), F.col(s).try_cast("double")))
+            .withColumn(out, F.when(F.abs(F.col(raw)) < F.lit(float("inf")), F.col(raw)))
+            .drop(s, raw))
 
 
 def exact_decimal_text(x: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from officeflow import config
-from officeflow.functions.numbers import fixed_grouped, fixed_plain, parse_amount
+from officeflow.functions.numbers import fixed_grouped, fixed_plain, with_amount
 from officeflow.functions.ordering import carry_forward
 from officeflow.functions.text import strip_ws
 
@@ -47,15 +47,15 @@ def priced(currency: Column, amount: Column, usd_to_rub, eur_to_rub) -> dict[str
 
 def parsed_edits(edits: DataFrame) -> DataFrame:
     """Typed amounts with the parsed ``amount`` and the normalized ``currency``."""
-    return edits.withColumn("amount", parse_amount("amount_text")) \
+    return with_amount(edits, "amount_text", "amount") \
         .withColumn("currency_raw", F.col("currency")) \
         .withColumn("currency", normalized_currency("currency"))
 
 
 def amount_parsing(edits: DataFrame) -> DataFrame:
-    amount = parse_amount("amount_text")
-    return edits.select("request_id", "amount_text", amount.alias("amount"),
-                        amount.isNotNull().alias("valid"))
+    parsed = with_amount(edits, "amount_text", "amount")
+    return parsed.select("request_id", "amount_text", "amount",
+                         F.col("amount").isNotNull().alias("valid"))
 
 
 def amount_formats(edits: DataFrame) -> DataFrame:
@@ -119,8 +119,8 @@ def pick_source(forms: DataFrame) -> DataFrame:
 
 def reprice(forms: DataFrame, usd_to_rub, eur_to_rub) -> DataFrame:
     """Recompute each form from its first non-empty field; other fields are never tried."""
-    picked = pick_source(forms)
-    amount = parse_amount("source_text")
+    picked = with_amount(pick_source(forms), "source_text", "amount")
+    amount = F.col("amount")
     out = priced(F.col("source_currency"), amount, usd_to_rub, eur_to_rub)
     return picked.select("form_id", "session_id", "source_currency",
                          F.when(out["valid"], amount).alias("amount"),

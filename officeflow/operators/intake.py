@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from officeflow import config
-from officeflow.functions.numbers import parse_amount
+from officeflow.functions.numbers import with_amount
 from officeflow.functions.ordering import number_rows
 from officeflow.functions.text import strip_ws
 from officeflow.operators.register import STAFF_COLUMNS
@@ -100,21 +100,20 @@ def validate_submissions(forms: DataFrame) -> DataFrame:
     salary for accepted rows, ``accepted`` and ``reject_reason``
     ('blank_field' before 'bad_salary').  The hire date is never checked.
     """
-    stripped = {f: strip_ws(F.col(f)) for f in FORM_FIELDS}
+    keep = ["submitted_at"] if "submitted_at" in forms.columns else []
+    stripped = forms.select("submission_id", *keep,
+                            *[strip_ws(F.col(f)).alias(f) for f in FORM_FIELDS])
+    parsed = with_amount(stripped, "salary", "_salary_value")
     blank = reduce(lambda a, b: a | b,
-                   [F.coalesce(stripped[f] == F.lit(""), F.lit(True)) for f in FORM_FIELDS])
-    parsed = parse_amount(F.col("salary"))
-    reason = (F.when(blank, F.lit("blank_field"))
-              .when(parsed.isNull(), F.lit("bad_salary")))
-    return forms.select(
-        "submission_id",
-        *[stripped[f].alias(f) for f in ("name", "position", "department")],
-        F.when(reason.isNull(), parsed).alias("salary"),
-        stripped["hire_date"].alias("hire_date"),
-        reason.isNull().alias("accepted"),
-        reason.alias("reject_reason"),
-        *([F.col("submitted_at")] if "submitted_at" in forms.columns else []),
-    )
+                   [F.coalesce(F.col(f) == F.lit(""), F.lit(True)) for f in FORM_FIELDS])
+    checked = parsed.withColumn(
+        "reject_reason", F.when(blank, F.lit("blank_field"))
+        .when(F.col("_salary_value").isNull(), F.lit("bad_salary")))
+    accepted = F.col("reject_reason").isNull()
+    return checked.select(
+        "submission_id", "name", "position", "department",
+        F.when(accepted, F.col("_salary_value")).alias("salary"),
+        "hire_date", accepted.alias("accepted"), "reject_reason", *keep)
 
 
 def number_accepted(checked: DataFrame, last_id: int) -> DataFrame:

@@ -113,6 +113,38 @@ def finish_resolution(filled: DataFrame) -> DataFrame:
         F.col("_last_good.from_fetch_id").alias("from_fetch_id"))
 
 
+def current_from_feed(ingested: DataFrame) -> DataFrame:
+    """The current set straight from ingested fetches, without resolving every fetch.
+
+    The last fetch resolves to its own set when valid, else to the newest
+    valid set (every valid fetch precedes it), else to the defaults.  Two
+    partial aggregates give that, so no ordering of the feed is needed.
+    """
+    live = live_sets(ingested)
+    by_order = F.struct("fetched_at", "fetch_id")
+    good = F.when(F.col("valid"), F.struct(F.col("fetch_id").alias("from_fetch_id"),
+                                           *[F.col(k) for k in SET_FIELDS]))
+    picked = live.agg(
+        F.max_by(F.struct("fetch_id", "fetched_at", "valid"), by_order).alias("last"),
+        F.max_by(good, F.when(F.col("valid"), by_order)).alias("_last_good"))
+    return picked.select(
+        F.col("last.fetch_id").alias("fetch_id"), F.col("last.fetched_at").alias("fetched_at"),
+        F.coalesce(F.col("last.valid"), F.lit(False)).alias("valid"), "_last_good")
+
+
+def current_set_from_feed(ingested: DataFrame) -> DataFrame:
+    """Exactly one row: the current rate set (defaults for an empty feed)."""
+    d = default_set()
+    row = current_from_feed(ingested)
+    has = F.col("_last_good").isNotNull()
+    source = (F.when(F.col("valid"), F.lit("live"))
+              .when(has, F.lit("cache")).otherwise(F.lit("default")))
+    return row.select(
+        "fetch_id", "fetched_at", source.alias("source"),
+        *[F.when(has, F.col(f"_last_good.{k}")).otherwise(F.lit(d[k])).alias(k) for k in SET_FIELDS],
+        F.col("_last_good.from_fetch_id").alias("from_fetch_id"))
+
+
 def current_set(resolved: DataFrame) -> DataFrame:
     """Exactly one row: the resolution of the last fetch, or the defaults for an empty feed."""
     last = resolved.agg(F.max_by(F.struct(*RESOLVED_COLUMNS),

@@ -42,7 +42,7 @@ def rate_cache_write(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_set(spark: SparkSession, root: str) -> DataFrame:
-    return R.current_set(R.resolve(_ingested(spark, root)))
+    return R.current_set_from_feed(_ingested(spark, root))
 
 
 def current_rates(spark: SparkSession, root: str) -> dict:
