@@ -35,9 +35,13 @@ def count_rows(staff: DataFrame) -> DataFrame:
 
 
 def by_id(staff: DataFrame) -> DataFrame:
-    """Every row with ``row_number``, its 1-based position in ascending id order."""
+    """Every row with ``row_number``, its 1-based position in ascending id order.
+
+    Rows come out partition by partition in ``row_number`` order (the
+    numbering already range-sorted them), so no second sort is added.
+    """
     numbered = number_rows(register_rows(staff), [F.col("id").asc()], "row_number")
-    return numbered.select("row_number", *STAFF_COLUMNS).orderBy("row_number")
+    return numbered.select("row_number", *STAFF_COLUMNS)
 
 
 def pick_field(staff: DataFrame, field: str) -> DataFrame:
@@ -109,7 +113,7 @@ def above_average(staff: DataFrame) -> DataFrame:
     mean = staff.select(F.avg("salary")).scalar()
     chosen = staff.where(F.col("salary") > mean).select("id", "name", "position", "salary")
     ranked = number_rows(chosen, [F.col("salary").desc(), F.col("id").asc()], "rank")
-    return ranked.select("rank", "id", "name", "position", "salary").orderBy("rank")
+    return ranked.select("rank", "id", "name", "position", "salary")
 
 
 def salary_band(salary: Column | str = "salary",

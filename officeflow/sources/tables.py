@@ -45,7 +45,9 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 # Tables whose rows may be re-delivered as exact copies, with the key that
-# identifies a copy.  Copies are identical, so keeping any one of them is exact.
+# identifies a copy.  Copies are identical in every column, so dropping exact
+# duplicate rows keeps one row per key; it runs as a hash aggregate with
+# map-side combining, where keeping "any row per key" would need a sort.
 COPY_KEYS = {
     "staff_forms": "submission_id",
     "rate_feed": "fetch_id",
@@ -66,8 +68,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_distinct(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a table and keep one row per key where re-delivered copies can occur."""
     df = read_table(spark, root, name)
-    key = COPY_KEYS.get(name)
-    return df.dropDuplicates([key]) if key else df
+    return df.distinct() if name in COPY_KEYS else df
 
 
 def empty_frame(spark: SparkSession, name: str) -> DataFrame:
