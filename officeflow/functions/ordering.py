@@ -69,12 +69,24 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], out_col: str,
 
 
 def carry_forward(df: DataFrame, order: Sequence[Column | str], value: str,
-                  out_col: str, buckets: int | None = None) -> DataFrame:
-    """Add ``out_col``: the last non-NULL ``value`` at or before each row in ``order``."""
+                  out_col: str, buckets: int | None = None,
+                  drop_repeats: Sequence[str] = ()) -> DataFrame:
+    """Add ``out_col``: the last non-NULL ``value`` at or before each row in ``order``.
+
+    With ``drop_repeats``, a row equal to the row before it in ``order`` on
+    those columns is dropped.  Rows whose order keys are equal are adjacent
+    and land in the same bucket, so re-delivered copies are removed here
+    without a shuffle of their own.
+    """
     tagged = ordered_buckets(df, order, buckets)
-    within = (Window.partitionBy(BUCKET).orderBy(POSITION)
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    by_position = Window.partitionBy(BUCKET).orderBy(POSITION)
+    within = by_position.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = tagged.withColumn("_ord_local", F.last(value, ignorenulls=True).over(within))
+    if drop_repeats:
+        key = F.struct(*[F.col(c) for c in drop_repeats])
+        local = (local.withColumn("_ord_prev", F.lag(key).over(by_position))
+                 .where(F.col("_ord_prev").isNull() | (F.col("_ord_prev") != key))
+                 .drop("_ord_prev"))
     ends = tagged.groupBy(BUCKET).agg(
         F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(POSITION))).alias("_ord_end"))
     earlier = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)

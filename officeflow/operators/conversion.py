@@ -137,6 +137,8 @@ def convert_asof(edits: DataFrame, resolved: DataFrame) -> DataFrame:
     before it.  Range buckets keep this exact without a cross join or a
     per-day explosion, and a burst of fetches in one instant costs nothing
     extra.  Before any fetch the defaults apply with source 'default'.
+    ``edits`` may hold re-delivered copies: equal requests end up adjacent in
+    the time line and all but one are dropped there.
     """
     set_struct = F.struct(
         F.col("fetch_id").alias("rate_fetch_id"), F.col("source").alias("rate_source"),
@@ -155,7 +157,7 @@ def convert_asof(edits: DataFrame, resolved: DataFrame) -> DataFrame:
         F.lit(None).cast(fetches.schema["_set"].dataType).alias("_set"))
     timeline = fetches.unionByName(requests)
     filled = carry_forward(timeline, [F.col("_t").asc(), F.col("_kind").asc(), F.col("_id").asc()],
-                           "_set", "_in_effect")
+                           "_set", "_in_effect", drop_repeats=("_kind", "_id"))
     asked = filled.where(F.col("_kind") == 1)
     has = F.col("_in_effect").isNotNull()
     usd_to_rub = F.when(has, F.col("_in_effect.usd_to_rub")).otherwise(

@@ -142,14 +142,22 @@ def intake(spark: SparkSession, forms: DataFrame, register: str, base: DataFrame
     start = stored if stored is not None else (largest_id(base) if base is not None else 0)
     numbered = number_accepted(checked, start)
     issued = numbered.agg(F.count(F.lit(1)), F.max("id")).first()
-    if issued[0]:
+    written = int(issued[0] or 0)
+    if written:
         write_last_id(spark, register, int(issued[1]))
     numbered.write.mode("append").parquet(f"{register.rstrip('/')}/appended")
     numbered.drop("submission_id").write.mode("append").parquet(data_path(register))
+    write_report(spark, register, "intake", written)
     return (spark.read.parquet(f"{register.rstrip('/')}/appended")
             .where(F.col("id") > F.lit(start)))
 
 
+def write_report(spark: SparkSession, register: str, action: str, rows: int) -> None:
+    """Record how many rows a register write affected, one row per run."""
+    spark.createDataFrame([(action, int(rows))], "action string, rows_affected bigint") \
+        .write.mode("append").parquet(f"{register.rstrip('/')}/reports")
+
+
 # ---------------------------------------------------------------- removals
 
 def remaining_after_removals(staff: DataFrame, removals: DataFrame) -> DataFrame:
@@ -187,4 +195,5 @@ def apply_removals(spark: SparkSession, staff: DataFrame, removals: DataFrame,
     remaining = remaining_after_removals(staff, removals)
     remaining.write.mode("errorifexists").parquet(data_path(new_version))
     write_last_id(spark, new_version, last_id if last_id is not None else largest_id(staff))
+    write_report(spark, new_version, "removal", affected)
     return read_register(spark, new_version), affected

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from officeflow.operators import conversion as C
 from officeflow.operators import history as H
@@ -20,8 +21,13 @@ def _resolved(spark: SparkSession, root: str) -> DataFrame:
     return RT.resolve(RT.ingest(tables.read_distinct(spark, root, "rate_feed")))
 
 
-def amount_parsing(spark: SparkSession, root: str) -> DataFrame:
-    return C.amount_parsing(_edits(spark, root))
+def amount_parsing(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Parse every typed amount; text that is not a plain finite number goes to a quarantine table."""
+    parsed = C.amount_parsing(_edits(spark, root))
+    target = quarantine or new_run_folder(spark, "amount-quarantine")
+    parsed.where(~F.col("valid")).select("request_id", "amount_text") \
+        .write.mode("overwrite").parquet(target)
+    return parsed
 
 
 def amount_formatting(spark: SparkSession, root: str) -> DataFrame:
@@ -59,7 +65,9 @@ def reprice_forms(spark: SparkSession, root: str) -> DataFrame:
 
 
 def convert_asof(spark: SparkSession, root: str) -> DataFrame:
-    return C.convert_asof(_edits(spark, root), _resolved(spark, root))
+    """Price every request at the rates of its time (copies are dropped inside the as-of step)."""
+    edits = tables.read_table(spark, root, "amount_edits")
+    return C.convert_asof(edits, _resolved(spark, root))
 
 
 def conversion_history(spark: SparkSession, root: str) -> DataFrame:
@@ -79,7 +87,9 @@ def run_conversion(spark: SparkSession, edits: DataFrame, resolved: DataFrame,
     priced = C.convert_asof(edits, resolved)
     priced.write.mode("overwrite").parquet(f"{base}/priced")
     stored = spark.read.parquet(f"{base}/priced")
-    C.rejects(edits).write.mode("overwrite").parquet(f"{base}/quarantine")
+    rejected = stored.where(~F.col("valid")).select("request_id")
+    C.rejects(edits.join(rejected, "request_id", "left_semi").distinct()) \
+        .write.mode("overwrite").parquet(f"{base}/quarantine")
     texts = C.display_texts(stored).select(
         "request_id", "session_id", "ts", "currency", "valid", "rate_source",
         "usd_text", "eur_text", "rub_text")
@@ -89,7 +99,7 @@ def run_conversion(spark: SparkSession, edits: DataFrame, resolved: DataFrame,
 
 
 def conversion_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    return run_conversion(spark, _edits(spark, root), _resolved(spark, root),
-                          folder or new_run_folder(spark, "conversion"))
+    return run_conversion(spark, tables.read_table(spark, root, "amount_edits"),
+                          _resolved(spark, root), folder or new_run_folder(spark, "conversion"))
 
 

@@ -37,8 +37,11 @@ def rate_summary(spark: SparkSession, root: str) -> DataFrame:
     return R.summary_line(R.resolve(_ingested(spark, root)))
 
 
-def rate_cache_write(spark: SparkSession, root: str) -> DataFrame:
-    return R.newest_valid(_ingested(spark, root))
+def rate_cache_write(spark: SparkSession, root: str, cache_path: str | None = None) -> DataFrame:
+    """Write the newest valid rate set to the cache (left alone when none is valid); return it."""
+    newest = R.newest_valid(_ingested(spark, root))
+    write_cache(newest, cache_path or f"{new_run_folder(spark, 'rates')}/cache")
+    return newest
 
 
 def current_set(spark: SparkSession, root: str) -> DataFrame:

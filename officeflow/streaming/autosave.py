@@ -56,11 +56,12 @@ def autosave_handler(spark: SparkSession, base: str):
 
 def autosave(spark: SparkSession, source_folder: str, folder: str,
              trigger: dict | None = None, max_files_per_trigger: int | None = None):
-    """Start the autosave stream; with no trigger given, process what is there and stop.
+    """Start the autosave stream and return the running query.
 
-    Pass ``trigger={"processingTime": "30 seconds"}`` for the running job; the
-    returned query is then still active and ``query.stop()`` ends it.
+    By default it triggers every 30 seconds and runs until ``query.stop()``;
+    pass ``trigger={"availableNow": True}`` to process what is there and stop.
     """
+    trigger = trigger or {"processingTime": config.AUTOSAVE_INTERVAL}
     base = folder.rstrip("/")
     stream = read_stream(spark, source_folder, "canvas_saves", max_files_per_trigger)
     query = start(newest_autosaves(stream).select(*STORE_SCHEMA_COLUMNS),
@@ -84,6 +85,6 @@ def stored_autosaves(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_autosave(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     run = folder or new_run_folder(spark, "stream-autosave")
-    query = autosave(spark, root, run)
+    query = autosave(spark, root, run, trigger={"availableNow": True})
     run_until_done(query)
     return stored_autosaves(spark, run)

@@ -76,9 +76,10 @@ def test_stream_autosave_equals_latest(spark, medium, folders):
     src, staging, out = folders
     split_table(medium, "canvas_saves", src, 3, "save_id")
     later = move_later(src, "canvas_saves", 1, staging)
-    autosave.run_until_done(autosave.autosave(spark, src, out, max_files_per_trigger=1))
+    once = {"availableNow": True}
+    autosave.run_until_done(autosave.autosave(spark, src, out, once, max_files_per_trigger=1))
     restore(staging, src, later)
-    autosave.run_until_done(autosave.autosave(spark, src, out, max_files_per_trigger=1))
+    autosave.run_until_done(autosave.autosave(spark, src, out, once, max_files_per_trigger=1))
     got = autosave.stored_autosaves(spark, out)
     latest = S.catalog(S.latest(tables.read_distinct(spark, medium, "canvas_saves")))
     expected = latest.selectExpr("canvas_id", "created_at AS ts", "file_size", "width", "height")
@@ -101,3 +102,17 @@ def test_stream_intake_gives_consecutive_unique_ids(spark, medium, folders):
     assert sorted(r["id"] for r in rows) == list(range(start + 1, start + accepted.count() + 1))
     assert sorted(r["submission_id"] for r in rows) == sorted(
         r["submission_id"] for r in accepted.collect())
+
+
+def test_autosave_runs_on_a_timer_and_stops(spark, medium, folders):
+    src, staging, out = folders
+    split_table(medium, "canvas_saves", src, 2, "save_id")
+    query = autosave.autosave(spark, src, out, trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert not query.isActive
+    expected = S.latest(tables.read_distinct(spark, medium, "canvas_saves")).count()
+    assert autosave.stored_autosaves(spark, out).count() == expected
