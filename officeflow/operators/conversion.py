@@ -186,3 +186,21 @@ def history_entry(usd: Column | str = "usd", eur: Column | str = "eur",
     arrow = f" {config.HISTORY_ARROW} "
     return F.concat(F.lit("USD: "), fixed_grouped(usd), F.lit(arrow + "EUR: "), fixed_grouped(eur),
                     F.lit(arrow + "RUB: "), fixed_grouped(rub))
+
+
+def session_activity(edits: DataFrame) -> DataFrame:
+    """Per converter session: requests, valid amounts, rejects by reason, first and last time.
+
+    ``edits`` holds one row per request.  A partial aggregate, so the shared
+    kiosk session costs no more than any other.
+    """
+    p = parsed_edits(edits)
+    known = F.coalesce(F.col("currency").isin(*config.CONVERTIBLE), F.lit(False))
+    bad = F.col("amount").isNull()
+    return p.groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(~bad & known).alias("valid"),
+        F.count_if(bad).alias("bad_amount"),
+        F.count_if(~bad & ~known).alias("unknown_currency"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"))

@@ -27,17 +27,22 @@ def _finite_nonzero(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))) & (x != F.lit(0.0))
 
 
+def payload_quotes(payload: Column) -> tuple[Column, Column, Column]:
+    """``(valid, usd_quote, eur_quote)`` of a landed response body."""
+    v = J.parse_json(payload)
+    usd = J.number_member(v, "$.rates.USD")
+    eur = J.number_member(v, "$.rates.EUR")
+    valid = J.is_object(v) & J.is_object(J.member(v, "$.rates")) \
+        & _finite_nonzero(usd) & _finite_nonzero(eur)
+    return F.coalesce(valid, F.lit(False)), usd, eur
+
+
 def ingest(feed: DataFrame) -> DataFrame:
     """One row per fetch with ``valid`` and the USD and EUR quotes per rouble.
 
     ``feed`` holds one row per fetch_id.  Invalid payloads are kept, flagged.
     """
-    v = J.parse_json(F.col("payload"))
-    usd = J.number_member(v, "$.rates.USD")
-    eur = J.number_member(v, "$.rates.EUR")
-    valid = J.is_object(v) & J.is_object(J.member(v, "$.rates")) \
-        & _finite_nonzero(usd) & _finite_nonzero(eur)
-    valid = F.coalesce(valid, F.lit(False))
+    valid, usd, eur = payload_quotes(F.col("payload"))
     return feed.select("fetch_id", "fetched_at", valid.alias("valid"),
                        F.when(valid, usd).alias("usd_quote"),
                        F.when(valid, eur).alias("eur_quote"))
@@ -214,3 +219,22 @@ def newest_per_path(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     pick = F.max_by(F.struct(*columns), F.struct("modified_at", "file_id")).alias("r")
     return rows.groupBy("path").agg(pick).select("path", *[F.col(f"r.{c}").alias(c)
                                                            for c in columns])
+
+
+def feed_health(feed: DataFrame) -> DataFrame:
+    """Per day of fetch time: fetches, valid responses and the kind of each failure.
+
+    ``no_response``: NULL or empty payload; ``not_json``: a payload that does
+    not parse as JSON (error pages, time-outs, truncated bodies); ``bad_quotes``:
+    JSON without finite non-zero USD and EUR numbers under ``rates``.
+    """
+    valid = payload_quotes(F.col("payload"))[0]
+    flagged = feed.select("fetched_at", "payload", valid.alias("valid"))
+    empty = F.col("payload").isNull() | (F.length("payload") == 0)
+    parsed = J.parse_json(F.col("payload")).isNotNull()
+    return flagged.groupBy(F.to_date("fetched_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.count_if("valid").alias("valid"),
+        F.count_if(empty).alias("no_response"),
+        F.count_if(~empty & ~parsed).alias("not_json"),
+        F.count_if(parsed & ~F.col("valid")).alias("bad_quotes"))

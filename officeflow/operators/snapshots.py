@@ -139,3 +139,19 @@ def load_sidecars(files: DataFrame) -> DataFrame:
         F.when(accepted, width).alias("width"), F.when(accepted, height).alias("height"),
         F.when(accepted, created).alias("created_at"),
         F.when(accepted, size).alias("file_size"))
+
+
+def storage_by_canvas(saves: DataFrame) -> DataFrame:
+    """Per canvas: saves, files kept, bytes kept, and saves superseded, rejected or skipped."""
+    outcomes = save_outcomes(saves)
+    kept = stored_files(saves).groupBy("canvas_id").agg(
+        F.count(F.lit(1)).alias("stored_files"), F.sum("file_size").alias("stored_bytes"))
+    counts = outcomes.groupBy("canvas_id").agg(
+        F.count(F.lit(1)).alias("saves"),
+        F.count_if(F.col("outcome") == "superseded").alias("superseded"),
+        F.count_if(F.col("outcome") == "rejected").alias("rejected"),
+        F.count_if(F.col("outcome") == "skipped").alias("skipped"))
+    return counts.join(kept, "canvas_id", "left").select(
+        "canvas_id", "saves", F.coalesce("stored_files", F.lit(0)).alias("stored_files"),
+        F.coalesce("stored_bytes", F.lit(0)).cast("bigint").alias("stored_bytes"),
+        "superseded", "rejected", "skipped")

@@ -68,4 +68,7 @@ JOBS = {
     "sidecar_catalog_load": snapshots.sidecar_catalog_load,
     "current_snapshot_metadata": snapshots.current_snapshot_metadata,
     "stream_autosave": autosave.stream_autosave,
+    "session_activity": conversion.session_activity,
+    "rate_feed_health": rates.rate_feed_health,
+    "snapshot_storage_by_canvas": snapshots.snapshot_storage_by_canvas,
 }

@@ -7,6 +7,7 @@ mean's last bits depend on summation order).
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -39,6 +40,8 @@ def _cell(v):
         return bytes(v)
     if hasattr(v, "to_pydatetime"):
         return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     if hasattr(v, "item"):
         return v.item()
     return v

@@ -103,3 +103,7 @@ def conversion_job(spark: SparkSession, root: str, folder: str | None = None) ->
                           _resolved(spark, root), folder or new_run_folder(spark, "conversion"))
 
 
+
+
+def session_activity(spark: SparkSession, root: str) -> DataFrame:
+    return C.session_activity(_edits(spark, root))

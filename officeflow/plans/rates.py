@@ -114,3 +114,7 @@ def read_cache(spark: SparkSession, cache_path: str) -> DataFrame:
     return spark.read.schema(schema).option("multiLine", "true").json(cache_path).dropna()
 
 
+
+
+def rate_feed_health(spark: SparkSession, root: str) -> DataFrame:
+    return R.feed_health(tables.read_distinct(spark, root, "rate_feed"))

@@ -59,3 +59,7 @@ def sidecar_catalog_load(spark: SparkSession, root: str, quarantine: str | None
 def current_snapshot_metadata(spark: SparkSession, root: str) -> DataFrame:
     loaded = S.load_sidecars(tables.read_table(spark, root, "json_files"))
     return RT.newest_per_path(loaded, ("file_id", "modified_at", "accepted", *S.SIDECAR_FIELDS))
+
+
+def snapshot_storage_by_canvas(spark: SparkSession, root: str) -> DataFrame:
+    return S.storage_by_canvas(_saves(spark, root))
