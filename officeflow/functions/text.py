@@ -7,19 +7,24 @@ from pyspark.sql import functions as F
 
 # Characters an entry field is stripped of: Unicode White_Space plus the
 # information separators U+001C..U+001F (the set Python's str.strip() removes).
-WHITE_SPACE_CLASS = (
-    r"[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
-_STRIP_PATTERN = rf"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
 
 
 def strip_ws(col: Column | str) -> Column:
-    """Remove leading and trailing white space; NULL stays NULL."""
-    return F.regexp_replace(_as_col(col), _STRIP_PATTERN, "")
+    """Remove leading and trailing white space; NULL stays NULL.
+
+    A character-set trim (``btrim``) rather than a regular expression: it is
+    cheap enough to evaluate more than once when Catalyst inlines it into a
+    pushed-down filter.
+    """
+    return F.btrim(_as_col(col), F.lit(WHITE_SPACE))
 
 
 def strip_text(text: str | None) -> str:

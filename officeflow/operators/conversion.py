@@ -84,8 +84,10 @@ def from_base(based: DataFrame, usd_to_rub, eur_to_rub) -> DataFrame:
         F.struct(F.lit("USD").alias("target"), _lit(usd_to_rub).alias("rate")),
         F.struct(F.lit("EUR").alias("target"), _lit(eur_to_rub).alias("rate")),
         F.struct(F.lit("RUB").alias("target"), F.lit(1.0).alias("rate")))
-    return (based.where(F.col("rub").isNotNull())
-            .select("request_id", "rub", F.explode(targets).alias("t"))
+    # A NULL array explodes to no rows; filtering first would let Catalyst push
+    # the whole parse into a filter below the de-duplication.
+    return (based.select("request_id", "rub",
+                         F.explode(F.when(F.col("rub").isNotNull(), targets)).alias("t"))
             .select("request_id", F.col("t.target").alias("target"),
                     F.try_divide(F.col("rub"), F.col("t.rate")).alias("value")))
 
