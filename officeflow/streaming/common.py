@@ -31,11 +31,29 @@ def run_until_done(query: StreamingQuery) -> None:
         raise error
 
 
+def persisted(handler):
+    """Run a ``foreachBatch`` handler on the micro-batch held in memory (spilling to disk).
+
+    Handlers read their batch several times; without this each read would rerun
+    the batch's plan, including its state-store steps.
+    """
+    from pyspark import StorageLevel
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+    return run
+
+
 def start(df: DataFrame, handler, checkpoint: str, trigger: dict | None = None,
-          name: str | None = None, output_mode: str = "append") -> StreamingQuery:
+          name: str | None = None, output_mode: str = "append",
+          persist: bool = True) -> StreamingQuery:
     """Start ``df`` with a ``foreachBatch`` handler; ``availableNow`` unless told otherwise."""
     writer = (df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-              .foreachBatch(handler))
+              .foreachBatch(persisted(handler) if persist else handler))
     if name:
         writer = writer.queryName(name)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -47,6 +65,24 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def batch_folder(folder: str, batch_id: int) -> str:
+    """Where batch ``batch_id`` writes: rewriting it on a replay replaces, never adds."""
+    return f"{folder.rstrip('/')}/batch={int(batch_id)}"
+
+
+def read_batches(spark: SparkSession, folder: str, schema: str, below: int | None = None) -> DataFrame:
+    """Rows written by all batches (or by those before ``below``) under ``folder``."""
+    from pyspark.sql import functions as F
+
+    columns = [c.strip().split(" ")[0] for c in schema.split(",")]
+    if not path_has_data(spark, folder):
+        return spark.createDataFrame([], schema)
+    df = spark.read.option("basePath", folder).parquet(folder)
+    if below is not None:
+        df = df.where(F.col("batch") < F.lit(int(below)))
+    return df.select(*columns)
+
+
 def latest_version(spark: SparkSession, folder: str, below: int) -> str | None:
     """The newest ``v=<n>`` sub-folder of ``folder`` with ``n < below`` that was completed."""
     jvm = spark.sparkContext._jvm

@@ -1,9 +1,10 @@
 """Streaming conversion and streaming history.
 
-``conversions``: each micro-batch of typed amounts is priced at the rates in
-effect at its time (late rows included) against the resolved rate history, and
-appended; request ids already written are skipped, so re-delivered copies and
-replayed batches add nothing.
+``conversions``: request ids are de-duplicated in the state store, so a
+re-delivered copy is dropped even after a restart; each micro-batch is priced
+at the rates in effect at its time (late rows included) against the resolved
+rate history and written to its own batch folder, so a replayed batch
+replaces its output instead of adding to it.
 
 ``histories``: reads the converted rows as a stream and keeps each session's
 bounded history in Spark's state store (``applyInPandasWithState``), applying
@@ -22,7 +23,8 @@ from officeflow.operators import conversion as C
 from officeflow.operators import rates as RT
 from officeflow.sources import tables
 from officeflow.sources.storage import new_run_folder, path_has_data
-from officeflow.streaming.common import read_stream, run_until_done, start
+from officeflow.streaming.common import (batch_folder, read_batches, read_stream, run_until_done,
+                                         start)
 
 CONVERTED_SCHEMA = (
     "request_id bigint, session_id bigint, ts timestamp_ntz, currency string, amount double, "
@@ -30,15 +32,11 @@ CONVERTED_SCHEMA = (
 
 
 def conversion_handler(spark: SparkSession, resolved_path: str, output: str):
-    """The ``foreachBatch`` step: dedupe, skip written ids, price as of each row's time."""
+    """The ``foreachBatch`` step: price the batch as of each row's time, write its folder."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["request_id"])
-        if path_has_data(spark, output):
-            written = spark.read.parquet(output).select("request_id")
-            fresh = fresh.join(written, "request_id", "left_anti")
         resolved = spark.read.parquet(resolved_path)
-        priced = C.convert_asof(fresh, resolved)
-        priced.write.mode("append").parquet(output)
+        priced = C.convert_asof(batch, resolved)
+        priced.write.mode("overwrite").parquet(batch_folder(output, batch_id))
     return handle
 
 
@@ -54,12 +52,13 @@ def conversions(spark: SparkSession, source_folder: str, rates: DataFrame, folde
     if not path_has_data(spark, resolved_path):
         rates.write.mode("overwrite").parquet(resolved_path)
     output = f"{base}/converted"
-    stream = read_stream(spark, source_folder, "amount_edits", max_files_per_trigger)
+    stream = read_stream(spark, source_folder, "amount_edits", max_files_per_trigger) \
+        .dropDuplicates(["request_id"])
     query = start(stream, conversion_handler(spark, resolved_path, output),
                   f"{base}/_checkpoint_conversions", trigger)
     if trigger is None:
         run_until_done(query)
-    return spark.read.schema(CONVERTED_SCHEMA).parquet(output)
+    return read_batches(spark, output, CONVERTED_SCHEMA)
 
 
 def stream_conversions(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -96,7 +95,9 @@ def histories(spark: SparkSession, converted_folder: str, folder: str,
     """Maintain session histories from a stream of converted rows; return the final lists."""
     base = folder.rstrip("/")
     output = f"{base}/history_versions"
-    converted = (spark.readStream.schema(CONVERTED_SCHEMA).parquet(converted_folder)
+    converted = (spark.readStream.schema(CONVERTED_SCHEMA + ", batch bigint")
+                 .option("basePath", converted_folder).parquet(converted_folder)
+                 .dropDuplicates(["request_id"])
                  .where("valid")
                  .select("session_id", "request_id", C.history_entry().alias("entry")))
     states = converted.groupBy("session_id").applyInPandasWithState(
@@ -106,12 +107,14 @@ def histories(spark: SparkSession, converted_folder: str, folder: str,
         "update", GroupStateTimeout.NoTimeout)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(output)
+        batch.write.mode("overwrite").parquet(batch_folder(output, batch_id))
 
-    query = start(states, handle, f"{base}/_checkpoint_history", trigger, output_mode="update")
+    query = start(states, handle, f"{base}/_checkpoint_history", trigger, output_mode="update",
+                  persist=False)
     if trigger is None:
         run_until_done(query)
-    return final_histories(spark.read.parquet(output))
+    return final_histories(read_batches(
+        spark, output, "session_id bigint, version bigint, entries array<string>"))
 
 
 def final_histories(versions: DataFrame) -> DataFrame:

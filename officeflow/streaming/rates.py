@@ -1,7 +1,8 @@
 """Streaming rate resolution in landing order (fetch id ascending).
 
-Durable state is the table of valid fetches seen so far (``good``), written
-per batch.  An invalid fetch takes the valid fetch with the largest fetch id
+Fetch ids are de-duplicated in the state store.  Durable state is the table
+of valid fetches seen so far (``good``), written per batch into a folder named
+by batch id, so a replayed batch replaces its own rows.  An invalid fetch takes the valid fetch with the largest fetch id
 below its own, so each batch resolves its rows against the good sets from the
 last one before the batch's smallest id onward: a bounded slice, not the whole
 history.  The cache is overwritten after every batch that holds a valid fetch.
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 
 from officeflow.operators import rates as R
 from officeflow.plans.rates import write_cache
-from officeflow.sources.storage import new_run_folder, path_has_data
-from officeflow.streaming.common import read_stream, run_until_done, start
+from officeflow.sources.storage import new_run_folder
+from officeflow.streaming.common import (batch_folder, read_batches, read_stream, run_until_done,
+                                         start)
 
 RESOLVED_SCHEMA = ("fetch_id bigint, fetched_at timestamp_ntz, source string, usd_to_rub double, "
                    "eur_to_rub double, usd_to_eur double, from_fetch_id bigint")
@@ -26,16 +28,14 @@ def rate_handler(spark: SparkSession, base: str):
     output, good_path, cache = f"{base}/resolved", f"{base}/good", f"{base}/cache"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["fetch_id"])
-        if path_has_data(spark, output):
-            fresh = fresh.join(spark.read.parquet(output).select("fetch_id"), "fetch_id", "left_anti")
+        fresh = batch
         live = R.live_sets(R.ingest(fresh))
         good_now = live.where("valid").select("fetch_id", "fetched_at", *R.SET_FIELDS)
-        good_now.write.mode("append").parquet(good_path)
+        good_now.write.mode("overwrite").parquet(batch_folder(good_path, batch_id))
         lowest = fresh.agg(F.min("fetch_id")).first()[0]
         if lowest is None:
             return
-        good = spark.read.schema(GOOD_SCHEMA).parquet(good_path).dropDuplicates(["fetch_id"])
+        good = read_batches(spark, good_path, GOOD_SCHEMA)
         floor = good.where(F.col("fetch_id") < lowest).agg(F.max("fetch_id")).first()[0]
         carriers = good.where(F.col("fetch_id") >= (floor if floor is not None else lowest))
         carriers = carriers.join(fresh.select("fetch_id"), "fetch_id", "left_anti")
@@ -44,7 +44,7 @@ def rate_handler(spark: SparkSession, base: str):
             .withColumn("_carrier", F.lit(True)), allowMissingColumns=True)
         resolved = R.finish_resolution(R.resolve_timeline(timeline, ("fetch_id",)))
         resolved.where(F.col("_carrier").isNull()).select(*R.RESOLVED_COLUMNS) \
-            .write.mode("append").parquet(output)
+            .write.mode("overwrite").parquet(batch_folder(output, batch_id))
         write_cache(R.newest_valid_by(good_now, ("fetch_id",)), cache)
     return handle
 
@@ -52,11 +52,12 @@ def rate_handler(spark: SparkSession, base: str):
 def resolutions(spark: SparkSession, source_folder: str, folder: str,
                 trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     base = folder.rstrip("/")
-    stream = read_stream(spark, source_folder, "rate_feed", max_files_per_trigger)
+    stream = read_stream(spark, source_folder, "rate_feed", max_files_per_trigger) \
+        .dropDuplicates(["fetch_id"])
     query = start(stream, rate_handler(spark, base), f"{base}/_checkpoint", trigger)
     if trigger is None:
         run_until_done(query)
-    return spark.read.schema(RESOLVED_SCHEMA).parquet(f"{base}/resolved")
+    return read_batches(spark, f"{base}/resolved", RESOLVED_SCHEMA)
 
 
 def stream_rate_resolution(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
