@@ -41,8 +41,12 @@ def number_member(value: Column, path: str) -> Column:
                   F.call_function("try_variant_get", value, F.lit(path), F.lit("double")))
 
 
-def integer_member(value: Column, path: str, text: Column, key: str, kind_name: str) -> Column:
-    """The member at ``path`` when it is a JSON integer (no point or exponent) in range."""
+def integer_member(value: Column, path: str, text: Column, kind_name: str) -> Column:
+    """The member at ``path`` when it is a JSON integer (no point or exponent) in range.
+
+    ``text`` is the JSON text ``value`` was parsed from: the parsed value alone
+    does not tell ``1024`` from ``1024.0``, the written token does.
+    """
     m = member(value, path)
     raw = F.get_json_object(text, path)
     return F.when(kind(m).rlike(_INTEGER_TYPES) & raw.rlike(_INTEGER_TEXT),

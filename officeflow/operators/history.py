@@ -73,12 +73,11 @@ def make_history_fold(cap: int = config.HISTORY_CAP):
         if out_s:
             yield frame()
 
-    fold.add = add
     return fold
 
 
 def fold_entries(entries, cap: int = config.HISTORY_CAP) -> list:
-    """The final list for one sequence of entries (a reference implementation of the rule)."""
+    """The final list for one sequence of entries, folded one by one on the driver (for checks)."""
     out: list = []
     members: set = set()
     for e in entries:

@@ -124,9 +124,9 @@ def load_sidecars(files: DataFrame) -> DataFrame:
     v = J.parse_json(F.col("body"))
     body = F.col("body")
     image_path = J.string_member(v, "$.image_path")
-    width = J.integer_member(v, "$.width", body, "width", "int")
-    height = J.integer_member(v, "$.height", body, "height", "int")
-    size = J.integer_member(v, "$.file_size", body, "file_size", "bigint")
+    width = J.integer_member(v, "$.width", body, "int")
+    height = J.integer_member(v, "$.height", body, "int")
+    size = J.integer_member(v, "$.file_size", body, "bigint")
     created_text = J.string_member(v, "$.created_at")
     created = F.when(created_text.rlike(_CREATED_PATTERN),
                      created_text.try_cast("timestamp_ntz"))
