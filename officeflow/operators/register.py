@@ -10,13 +10,15 @@ holding a large share of the rows costs no more than any other.
 
 from __future__ import annotations
 
+import math
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from officeflow import config
-from officeflow.functions.numbers import fixed_plain
+from officeflow.functions.numbers import NUMBER_PATTERN, fixed_plain
 from officeflow.functions.ordering import number_rows
 from officeflow.functions.text import contains_term, strip_text
 
@@ -66,11 +68,6 @@ def min_salary_predicate(bound_text: str | None) -> Column | None:
 
 
 def _parse_bound(text: str | None) -> float | None:
-    import math
-    import re
-
-    from officeflow.functions.numbers import NUMBER_PATTERN
-
     stripped = strip_text(text)
     if not stripped or not re.fullmatch(NUMBER_PATTERN.strip("^$"), stripped):
         return None

@@ -59,12 +59,6 @@ def start(df: DataFrame, handler, checkpoint: str, trigger: dict | None = None,
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    if path_has_data(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
-
 def batch_folder(folder: str, batch_id: int) -> str:
     """Where batch ``batch_id`` writes: rewriting it on a replay replaces, never adds."""
     return f"{folder.rstrip('/')}/batch={int(batch_id)}"
