@@ -136,3 +136,31 @@ def test_bootstrap_seeds_only_when_empty(spark, scratch):
     again = I.bootstrap(spark, register)
     assert again.count() == 10
     assert I.read_last_id(spark, register) == 10
+
+
+def test_report_files_read_like_the_desktop_reports(spark, seed, scratch):
+    import glob
+
+    from officeflow.plans.register import write_reports
+
+    folder = os.path.join(scratch, "reports")
+    write_reports(seed, folder)
+
+    def text(name):
+        return "".join(open(f, encoding="utf-8").read()
+                       for f in sorted(glob.glob(os.path.join(folder, name, "part-*"))))
+
+    above = text("above_average")
+    assert above == ("Сотрудники с зарплатой выше средней:\n" + "=" * 50 + "\n"
+                     "Зайцева Татьяна - Юрист - 95000.00 руб.\n"
+                     "Сидорова Анна - Аналитик - 90000.00 руб.\n"
+                     "Морозов Алексей - Разработчик - 88000.00 руб.\n"
+                     "Иванов Иван - Разработчик - 85000.00 руб.\n")
+    dept = text("department_report")
+    assert dept.startswith("ОТЧЕТ ПО ОТДЕЛАМ\n" + "=" * 60 + "\n\nОТДЕЛ: Legal\n")
+    assert dept.count("-" * 40 + "\n") == 6
+    salary = text("salary_report")
+    assert salary.startswith("ОТЧЕТ ПО ЗАРПЛАТАМ\n" + "=" * 60 + "\n\nРаспределение по категориям:\n"
+                             "  Высокая зарплата: 4 сотрудников\n")
+    assert "\n\n" + "=" * 60 + "\n\nДетальная информация:\n" + "-" * 60 + "\n" in salary
+    assert salary.endswith("Новикова Елена (HR-менеджер) - HR - 65000.00 руб. [Низкая]\n")
