@@ -130,7 +130,7 @@ def write_reports(staff: DataFrame, folder: str) -> DataFrame:
     """
     pieces = None
     for name, df in T.report_texts(staff).items():
-        ordered = df.orderBy(*T.PIECE_ORDER)
+        ordered = df.orderBy(*T.piece_order())
         ordered.select(F.regexp_replace("text", r"\n\z", "").alias("value")) \
             .write.mode("overwrite").text(f"{folder.rstrip('/')}/{name}")
         named = df.select(F.lit(name).alias("report"), "part", "by_number", "by_id", "by_text", "text")
