@@ -123,11 +123,15 @@ def salary_band(salary: Column | str = "salary",
             .otherwise(F.lit(config.BAND_HIGH)))
 
 
+def banded(staff: DataFrame) -> DataFrame:
+    """Every row with its band, in no particular order (no sort of the register)."""
+    return staff.select("id", "name", "position", "department", "salary",
+                        salary_band().alias("salary_category"))
+
+
 def salary_bands(staff: DataFrame) -> DataFrame:
     """Every row with its band, highest salary first (NULL first), then id."""
-    return (staff.select("id", "name", "position", "department", "salary",
-                         salary_band().alias("salary_category"))
-            .orderBy(F.col("salary").desc_nulls_first(), F.col("id").asc()))
+    return banded(staff).orderBy(F.col("salary").desc_nulls_first(), F.col("id").asc())
 
 
 def band_counts(staff: DataFrame) -> DataFrame:
