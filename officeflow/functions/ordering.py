@@ -87,10 +87,14 @@ def carry_forward(df: DataFrame, order: Sequence[Column | str], value: str,
         local = (local.withColumn("_ord_prev", F.lag(key).over(by_position))
                  .where(F.col("_ord_prev").isNull() | (F.col("_ord_prev") != key))
                  .drop("_ord_prev"))
-    ends = tagged.groupBy(BUCKET).agg(
-        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(POSITION))).alias("_ord_end"))
+    # The last carried value of each bucket, from the carrier rows only, then
+    # for every bucket id the last one among earlier buckets (n rows in all).
+    ends = (tagged.where(F.col(value).isNotNull()).groupBy(BUCKET)
+            .agg(F.max_by(F.col(value), F.col(POSITION)).alias("_ord_end")))
+    every_bucket = df.sparkSession.range(_bucket_count(df, buckets)) \
+        .select(F.col("id").cast("int").alias(BUCKET))
     earlier = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry_in = ends.select(
+    carry_in = every_bucket.join(ends, BUCKET, "left").select(
         BUCKET, F.last("_ord_end", ignorenulls=True).over(earlier).alias("_ord_carry"))
     return (
         local.join(F.broadcast(carry_in), BUCKET, "left")
