@@ -60,9 +60,30 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one input table from folder ``root`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+class SchemaMismatch(ValueError):
+    """A stored table lacks a declared column or stores it with another type."""
+
+
+def check_stored_schema(spark: SparkSession, path: str, declared: T.StructType) -> None:
+    """Compare the stored Parquet schema (read from file footers) with the declared one."""
+    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    problems = [f"{f.name}: declared {f.dataType.simpleString()}, stored "
+                f"{stored[f.name].simpleString() if f.name in stored else 'nothing'}"
+                for f in declared.fields if stored.get(f.name) != f.dataType]
+    if problems:
+        raise SchemaMismatch(f"{path} does not match its declared schema: " + "; ".join(problems))
+
+
+def read_table(spark: SparkSession, root: str, name: str, verify: bool = True) -> DataFrame:
+    """Read one input table from folder ``root`` with its declared schema.
+
+    With ``verify`` the stored schema is checked first, so a file with a
+    missing or retyped column fails the read instead of yielding NULLs.
+    """
+    path = table_path(root, name)
+    if verify:
+        check_stored_schema(spark, path, SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def read_distinct(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -164,3 +164,15 @@ def test_report_files_read_like_the_desktop_reports(spark, seed, scratch):
                              "  Высокая зарплата: 4 сотрудников\n")
     assert "\n\n" + "=" * 60 + "\n\nДетальная информация:\n" + "-" * 60 + "\n" in salary
     assert salary.endswith("Новикова Елена (HR-менеджер) - HR - 65000.00 руб. [Низкая]\n")
+
+
+def test_reading_a_table_with_another_schema_fails(spark, scratch):
+    from officeflow.sources.tables import SchemaMismatch, read_table
+
+    # A made-up register whose salary is stored as text.
+    spark.createDataFrame([(1, "A", None, None, "85000", None)],
+                          "id bigint, name string, position string, department string, "
+                          "salary string, hire_date string") \
+        .coalesce(1).write.parquet(os.path.join(scratch, "staff.parquet"))
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, scratch, "staff")
