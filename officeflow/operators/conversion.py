@@ -151,11 +151,13 @@ def convert_asof(edits: DataFrame, resolved: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("session_id"),
         F.lit(None).cast("timestamp_ntz").alias("ts"),
         F.lit(None).cast("string").alias("currency"),
-        F.lit(None).cast("string").alias("amount_text"),
+        F.lit(None).cast("double").alias("amount"),
         set_struct.alias("_set"))
-    requests = edits.select(
+    # Parsed before ordering: a double and a short code travel through the
+    # shuffle instead of the typed text, which can be hundreds of characters.
+    requests = parsed_edits(edits).select(
         F.col("ts").alias("_t"), F.lit(1).alias("_kind"), F.col("request_id").alias("_id"),
-        "request_id", "session_id", "ts", "currency", "amount_text",
+        "request_id", "session_id", "ts", "currency", "amount",
         F.lit(None).cast(fetches.schema["_set"].dataType).alias("_set"))
     timeline = fetches.unionByName(requests)
     filled = carry_forward(timeline, [F.col("_t").asc(), F.col("_kind").asc(), F.col("_id").asc()],
@@ -166,9 +168,8 @@ def convert_asof(edits: DataFrame, resolved: DataFrame) -> DataFrame:
         F.lit(config.DEFAULT_USD_TO_RUB))
     eur_to_rub = F.when(has, F.col("_in_effect.eur_to_rub")).otherwise(
         F.lit(config.DEFAULT_EUR_TO_RUB))
-    p = parsed_edits(asked)
     out = priced(F.col("currency"), F.col("amount"), usd_to_rub, eur_to_rub)
-    return p.select(
+    return asked.select(
         "request_id", "session_id", "ts", "currency", "amount",
         *[out[k].alias(k) for k in ("valid", "usd", "eur", "rub")],
         F.col("_in_effect.rate_fetch_id").alias("rate_fetch_id"),
