@@ -9,12 +9,14 @@ of 2, ``a b a c a`` ends as ``[c, a]``.
 The fold is sequential within a session, so sessions are hash-partitioned,
 sorted, and folded while streaming through Arrow batches: the state per session
 is at most ``cap`` strings and a long session never has to fit in memory.
-Invalid rows and re-delivered copies are removed before the shuffle.
+Invalid rows and re-delivered copies are removed before the shuffle, and an
+entry repeating the one just before it is dropped in the JVM before the fold.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 
 from officeflow import config
@@ -98,9 +100,16 @@ def session_histories(entries: DataFrame, order: tuple[str, ...] = ("ts", "reque
     session and position, 1 being the oldest retained entry.
     """
     n = partitions or int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slim = entries.select("session_id", *order, "entry")
-    arranged = slim.repartition(n, "session_id").sortWithinPartitions("session_id", *order)
-
+    by_order = Window.partitionBy("session_id").orderBy(*order)
+    # An entry equal to the one just before it in its session cannot change the
+    # list (it was just appended or is already held), so it is dropped here in
+    # the JVM, on the same partitioning and sort the fold uses.
+    thinned = (entries.select("session_id", *order, "entry")
+               .repartition(n, "session_id")
+               .withColumn("_previous", F.lag("entry").over(by_order))
+               .where(F.col("_previous").isNull() | (F.col("_previous") != F.col("entry")))
+               .drop("_previous"))
+    arranged = thinned.sortWithinPartitions("session_id", *order)
     return arranged.mapInPandas(make_history_fold(cap), HISTORY_SCHEMA)
 
 
