@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -28,7 +30,11 @@ def test_counts_add_up(spark, rows):
     assert sum(r["total_employees"] for r in report) == len(rows)
     assert [r["rank"] for r in report] == list(range(1, len(report) + 1))
     again = R.department_report(staff.repartition(7)).collect()
-    assert [tuple(r) for r in again] == [tuple(r) for r in report]
+    # A mean's last bits depend on summation order, which partitioning changes.
+    assert [tuple(r)[:5] for r in again] == [tuple(r)[:5] for r in report]
+    for a, b in zip(again, report):
+        assert (a["avg_salary"] is None and b["avg_salary"] is None) or \
+            math.isclose(a["avg_salary"], b["avg_salary"], rel_tol=1e-12)
 
 
 @FAST
