@@ -87,3 +87,11 @@ def test_contains_term_rules(spark):
     assert matches("\\") == ["x\\y"]
     assert matches("  ops ") == ["Ops "]
     assert matches("   ") is None
+
+
+def test_command_line_lists_every_job(capsys):
+    from officeflow.__main__ import main
+    from officeflow.plans.catalog import JOBS
+
+    assert main(["--list"]) == 0
+    assert capsys.readouterr().out.split() == sorted(JOBS)
