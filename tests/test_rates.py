@@ -73,3 +73,17 @@ def test_cache_files(spark):
               R.newest_per_path(R.read_cache_files(files),
                                 ("file_id", "modified_at", "accepted", *R.SET_FIELDS)).collect()}
     assert newest["/u/rates_cache.json"] == (2, False)
+
+
+def test_summary_text_matches_python_formatting(spark, data_dir):
+    import os
+
+    from officeflow.plans import rates as PR
+
+    folder = os.path.join(data_dir, "sf0.1")
+    resolved = {r["fetch_id"]: r for r in PR.rate_resolution(spark, folder).collect()}
+    for row in PR.rate_summary(spark, folder).collect():
+        r = resolved[row["fetch_id"]]
+        expected = (f"1 USD = {r['usd_to_rub']:.2f} RUB  |  1 EUR = {r['eur_to_rub']:.2f} RUB  |  "
+                    f"1 USD = {r['usd_to_eur']:.3f} EUR")
+        assert row["summary"] == expected
