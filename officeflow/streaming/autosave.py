@@ -66,7 +66,7 @@ def autosave(spark: SparkSession, source_folder: str, folder: str,
     stream = read_stream(spark, source_folder, "canvas_saves", max_files_per_trigger)
     query = start(newest_autosaves(stream).select(*STORE_SCHEMA_COLUMNS),
                   autosave_handler(spark, base), f"{base}/_checkpoint", trigger,
-                  output_mode="update", persist=False)
+                  name="autosave", output_mode="update", persist=False)
     return query
 
 

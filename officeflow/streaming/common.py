@@ -48,6 +48,12 @@ def persisted(handler):
     return run
 
 
+def query_name(job: str, checkpoint: str) -> str:
+    """``officeflow-<job>-<output folder>``: how a running job is found in ``spark.streams.active``."""
+    folder = checkpoint.rstrip("/").rsplit("/", 2)[-2] if "/" in checkpoint else checkpoint
+    return f"officeflow-{job}-{folder}"
+
+
 def start(df: DataFrame, handler, checkpoint: str, trigger: dict | None = None,
           name: str | None = None, output_mode: str = "append",
           persist: bool = True) -> StreamingQuery:
@@ -55,7 +61,7 @@ def start(df: DataFrame, handler, checkpoint: str, trigger: dict | None = None,
     writer = (df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
               .foreachBatch(persisted(handler) if persist else handler))
     if name:
-        writer = writer.queryName(name)
+        writer = writer.queryName(query_name(name, checkpoint))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 

@@ -55,7 +55,7 @@ def conversions(spark: SparkSession, source_folder: str, rates: DataFrame, folde
     stream = read_stream(spark, source_folder, "amount_edits", max_files_per_trigger) \
         .dropDuplicates(["request_id"])
     query = start(stream, conversion_handler(spark, resolved_path, output),
-                  f"{base}/_checkpoint_conversions", trigger)
+                  f"{base}/_checkpoint_conversions", trigger, name="conversions")
     if trigger is None:
         run_until_done(query)
     return read_batches(spark, output, CONVERTED_SCHEMA)
@@ -109,7 +109,8 @@ def histories(spark: SparkSession, converted_folder: str, folder: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(batch_folder(output, batch_id))
 
-    query = start(states, handle, f"{base}/_checkpoint_history", trigger, output_mode="update",
+    query = start(states, handle, f"{base}/_checkpoint_history", trigger, name="history",
+                  output_mode="update",
                   persist=False)
     if trigger is None:
         run_until_done(query)

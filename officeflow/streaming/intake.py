@@ -53,7 +53,7 @@ def intake_stream(spark: SparkSession, source_folder: str, register: str, base:
     stream = read_stream(spark, source_folder, "staff_forms", max_files_per_trigger) \
         .dropDuplicates(["submission_id"])
     query = start(stream, intake_handler(spark, register, base_last),
-                  f"{register.rstrip('/')}/_checkpoint", trigger)
+                  f"{register.rstrip('/')}/_checkpoint", trigger, name="intake")
     if trigger is None:
         run_until_done(query)
     return read_batches(spark, f"{register.rstrip('/')}/appended", APPENDED_SCHEMA)

@@ -54,7 +54,7 @@ def resolutions(spark: SparkSession, source_folder: str, folder: str,
     base = folder.rstrip("/")
     stream = read_stream(spark, source_folder, "rate_feed", max_files_per_trigger) \
         .dropDuplicates(["fetch_id"])
-    query = start(stream, rate_handler(spark, base), f"{base}/_checkpoint", trigger)
+    query = start(stream, rate_handler(spark, base), f"{base}/_checkpoint", trigger, name="rates")
     if trigger is None:
         run_until_done(query)
     return read_batches(spark, f"{base}/resolved", RESOLVED_SCHEMA)
