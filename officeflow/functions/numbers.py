@@ -6,7 +6,8 @@ Spark's own cast also takes ``1d``, ``0x1p3``, ``nan`` or ``inf``, so the text
 is checked against a pattern first and infinite results are dropped.
 
 Formatting writes the exact binary value of a double rounded to nearest with
-halves to even, with every integer digit written out.  ``format_number`` does
+halves to even, with every integer digit written out; an amount that overflowed
+in a conversion prints as ``inf``, ``-inf`` or ``nan``, as Python's ``'%.2f'`` does.  ``format_number`` does
 that for moderate magnitudes; larger values go through the exact decimal
 expansion of the double, obtained JVM-side, so no Python runs per row.
 """
@@ -69,8 +70,12 @@ def _fixed_grouped_commas(x: Column, digits: int) -> Column:
     big_int = F.regexp_replace(exact, r"(\d)(?=(\d{3})+$)", "$1,")
     if digits:
         big_int = F.concat(big_int, F.lit("." + "0" * digits))
+    inf = F.lit(float("inf"))
     return (
-        F.when(x.isNull() | F.isnan(x) | (ax == F.lit(float("inf"))), F.lit(None).cast("string"))
+        F.when(x.isNull(), F.lit(None).cast("string"))
+        .when(F.isnan(x), F.lit("nan"))
+        .when(x == inf, F.lit("inf"))
+        .when(x == -inf, F.lit("-inf"))
         .when(ax < F.lit(_DIRECT_LIMIT), F.format_number(x, digits))
         .when(ax < F.lit(_DECIMAL_LIMIT), F.format_number(as_decimal, digits))
         .otherwise(big_int)

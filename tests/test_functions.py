@@ -63,6 +63,12 @@ def test_formatting_matches_exact_binary_rounding(spark):
         assert r["p3"] == "%.3f" % x, x
 
 
+def test_overflowed_values_print_like_python(spark):
+    values = [float("inf"), float("-inf"), float("nan")]
+    rows = _one_col(spark, values, "double").select(fixed_plain("x"), fixed_grouped("x")).collect()
+    assert [tuple(r) for r in rows] == [("%.2f" % v, f"{v:,.2f}") for v in values]
+
+
 def test_formatting_examples(spark):
     df = _one_col(spark, [2.675, 0.125, 1.005, -0.001, 8150.0, -1000.0], "double")
     got = [tuple(r) for r in df.select(fixed_plain("x"), fixed_grouped("x")).collect()]
