@@ -25,10 +25,11 @@ from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from officeflow.llm import tables
+from officeflow.llm.compression import share
 
 ORDER = 6
 NODES = 1 << 21
@@ -308,11 +309,6 @@ def score(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
                      - F.col("n_tokens") * per_token).alias("base_score"), "score"))
 
 
-def share(column: str, parts: int) -> Column:
-    """A stable number from 0 to ``parts - 1`` for each id, to set rows aside for testing."""
-    return F.crc32(F.col(column).cast("string").cast("binary")) % parts
-
-
 def scoring_job(spark: SparkSession, folder: str) -> DataFrame:
     """Score all documents; a fifth of them is held out from training."""
     docs = tables.read(spark, folder, "documents")
