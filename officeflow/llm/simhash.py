@@ -104,3 +104,22 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, distance: int = BITS) -
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     """Group the near-duplicates among all documents."""
     return near_duplicates(tables.read(spark, folder, "documents"))
+
+
+def keep_first(docs: DataFrame, words: int = WORDS, distance: int = BITS) -> DataFrame:
+    """The rows of ``docs`` with the smallest ``doc_id`` of their group of near-duplicates.
+
+    Rows that share a ``doc_id`` are versions of one document: one of them stays.  Rows
+    without a ``doc_id`` cannot be told apart and all stay.
+    """
+    ids = tables.stored(
+        near_duplicates(docs, words, distance).where("doc_id is not null").groupBy("doc_id")
+        .agg(F.count("*").alias("versions"), F.max(F.expr("doc_id = component_id")).alias("first")),
+        "first-of-groups")
+    kept = docs.join(ids.where("not first"), "doc_id", "left_anti")
+    repeated = ids.where("first and versions > 1")
+    if repeated.isEmpty():
+        return kept
+    one_each = (kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
+                .agg(F.min_by(F.struct(*docs.columns), F.xxhash64("text")).alias("row")).select("row.*"))
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(one_each)
