@@ -94,9 +94,9 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
         .groupBy("item_id", "shingle").agg(F.max("sketch").alias("sketch")), "benchmark-shingles")
     slot = F.shiftrightunsigned("shingle", 64 - FILTER_BITS)
     # At most 2^24 slots, whatever the number of items.
-    slots = parts.groupBy(slot.alias("slot")).agg(F.max("sketch").alias("sketch")).toPandas()
+    slots = parts.groupBy(slot.alias("slot")).agg(F.max("sketch").alias("sketch")).toArrow()
     filters = np.zeros(1 << FILTER_BITS, dtype=np.uint8)
-    filters[slots["slot"].to_numpy(dtype=np.int64)] = 1 + slots["sketch"].to_numpy(dtype=np.uint8)
+    filters[slots["slot"].to_numpy()] = 1 + slots["sketch"].to_numpy().astype(np.uint8)
     shipped = spark.sparkContext.broadcast(np.packbits(
         np.stack([filters > 0, filters > 1]), axis=1, bitorder="little"))
 

@@ -40,7 +40,7 @@ def letters(text: str | None) -> str:
 def learn(docs: DataFrame) -> dict[str, bytes]:
     """The dictionary of each ``lang`` in ``docs`` (``doc_id``, ``text``, ``lang``), the commonest first."""
     docs = docs.where("lang is not null and text is not null")
-    excerpts = sample(docs, "lang", "doc_id", middle("text", EXCERPT), EXCERPTS).toPandas()
+    excerpts = sample(docs, "lang", "doc_id", middle("text", EXCERPT), EXCERPTS).toArrow().to_pandas()
     often = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}
     out = {}
     for lang in sorted(often, key=lambda x: (-often[x], x)):

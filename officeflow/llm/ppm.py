@@ -32,7 +32,9 @@ from officeflow.llm import tables
 from officeflow.llm.compression import share
 
 ORDER = 6
-NODES = 1 << 21
+NODES = 1 << 20
+#: Contexts that occurred less often are left to shorter ones.
+SEEN = 16
 #: Words that tasks know the counts of: those with one in so many of all words.
 COMMON_WORDS = 1 << 20
 #: Texts and bytes handled at a time.
@@ -248,10 +250,12 @@ def score(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
     by_context = (counts.where("kind = 'bytes'").select(shorter, "n").groupBy("node.order", "node.key")
                   .agg(F.sum("n").alias("n")).groupBy("order", F.shiftright("key", 8).alias("context"))
                   .agg(F.sum("n").alias("total"), F.collect_list(F.struct("key", "n")).alias("nodes")))
-    nodes = frequent(by_context.select("order", "total", F.inline("nodes")), n_bytes, NODES).toPandas()
-    common = frequent(counts.where("kind = 'word'"), n, COMMON_WORDS).select("key", "n").toPandas()
+    nodes = frequent(by_context.where(F.col("total") >= SEEN)
+                     .select(F.col("order").cast("tinyint"), "total", F.inline("nodes")),
+                     n_bytes, NODES).toArrow()
+    common = frequent(counts.where("kind = 'word'"), n, COMMON_WORDS).select("key", "n").toArrow()
     shipped = spark.sparkContext.broadcast(
-        tuple(frame[c].to_numpy() for frame, columns in ((nodes, ("order", "key", "n", "total")),
+        tuple(table[c].to_numpy() for table, columns in ((nodes, ("order", "key", "n", "total")),
                                                          (common, ("key", "n"))) for c in columns))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

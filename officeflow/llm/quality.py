@@ -83,11 +83,11 @@ def learn(docs: DataFrame, labels: DataFrame) -> Model:
                          .withColumnRenamed("value", "doc_id"))
     texts = docs.select("doc_id", "text").where("text is not null").join(chosen, "doc_id")
     excerpts = texts.where(F.col("slot") < EXCERPTS) \
-        .select("label", "slot", middle("text", EXCERPT).alias("text")).toPandas().sort_values("slot")
+        .select("label", "slot", middle("text", EXCERPT).alias("text")).toArrow().to_pandas().sort_values("slot")
     bad, good = ("\n".join(dict.fromkeys(excerpts[excerpts["label"] == q]["text"])).encode()[:DICTIONARY]
                  for q in (0, 1))
     curve = (texts.where(F.col("slot") >= EXCERPTS).select("label", _evidence((bad, good))("text").alias("x"))
-             .select("label", "x.difference", "x.short").toPandas())
+             .select("label", "x.difference", "x.short").toArrow().to_pandas())
     label = curve["label"].to_numpy(dtype=float)
     # Both labels are sampled alike; the weights restore how common each is.
     sampled = {q: max(int((label == q).sum()), 1) for q in (0, 1)}

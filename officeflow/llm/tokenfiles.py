@@ -147,9 +147,9 @@ def write_token_files(docs: DataFrame, path: str, end_id: int, tokenizer: str |
 
     # One row for each id of the vocabulary at most.
     counts = (encoded.select("ids").mapInArrow(count_ids, "id bigint, n bigint")
-              .groupBy("id").agg(F.sum("n").alias("n")).orderBy("id").toPandas())
-    ids = counts["id"].to_numpy(dtype=np.int64)
-    lengths = code_lengths(counts["n"].to_numpy(dtype=np.int64))
+              .groupBy("id").agg(F.sum("n").alias("n")).orderBy("id").toArrow())
+    ids = counts["id"].to_numpy()
+    lengths = code_lengths(counts["n"].to_numpy())
     spark.createDataFrame(list(zip(ids.tolist(), lengths.tolist(), strict=True)),
                           "id bigint, length bigint").coalesce(1).write.parquet(f"{path}/code")
 
@@ -187,8 +187,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     ``ids`` holds little-endian unsigned 32-bit numbers, the end id included.
     """
-    code = spark.read.parquet(f"{path}/code").toPandas()  # a row for each id of the vocabulary
-    ids, lengths = code["id"].to_numpy(dtype=np.int64), code["length"].to_numpy(dtype=np.int64)
+    code = spark.read.parquet(f"{path}/code").toArrow()  # a row for each id of the vocabulary
+    ids, lengths = code["id"].to_numpy(), code["length"].to_numpy()
     blocks = spark.read.schema(BLOCKS).parquet(f"{path}/blocks")
 
     def decode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
