@@ -38,8 +38,8 @@ SEEN = 16
 #: Words that tasks know the counts of: those with one in so many of all words.
 COMMON_WORDS = 1 << 20
 #: Texts and bytes handled at a time.
-TEXTS = 1000
-BYTES = 1 << 22
+TEXTS = 200
+BYTES = 1 << 20
 #: Distinct words or contexts that a task counts before it passes them on.
 HELD = 1 << 19
 END = b"\n"
@@ -190,7 +190,23 @@ def count_corpus(docs: DataFrame) -> DataFrame:
                                    ["kind", "key", "n"])
 
         words: Counter[bytes] = Counter()
-        keys, sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        runs: list[tuple[np.ndarray, np.ndarray]] = []  # distinct contexts and their counts
+
+        def merge() -> None:
+            keys, sizes = (np.concatenate(x) for x in zip(*runs, strict=True))
+            order = np.argsort(keys)
+            keys, sizes = keys[order], sizes[order]
+            first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+            runs[:] = [(keys[first], np.add.reduceat(sizes, first))]
+
+        def passed_on() -> Iterator[pa.RecordBatch]:
+            if words:
+                yield rows("word", word_hashes(list(words)), np.fromiter(words.values(), np.int64))
+                words.clear()
+            if runs:
+                merge()
+                yield rows("bytes", *runs.pop())
+
         for batch in batches:
             for lo in range(0, len(batch), TEXTS):
                 texts = words_of(batch["text"].slice(lo, TEXTS))
@@ -205,17 +221,12 @@ def count_corpus(docs: DataFrame) -> DataFrame:
                     stop = min(at + BYTES, len(inside))
                     new = np.sort(contexts(buffer, at, stop)[inside[at:stop]])
                     first = np.flatnonzero(np.diff(new, prepend=~new[:1]))
-                    new_sizes = np.diff(first, append=len(new))
-                    keys, back = np.unique(np.concatenate([keys, new[first]]), return_inverse=True)
-                    sizes = np.bincount(back, np.concatenate([sizes, new_sizes]), len(keys))
-                if len(words) > HELD:
-                    yield rows("word", word_hashes(list(words)), np.fromiter(words.values(), np.int64))
-                    words.clear()
-                if len(keys) > 4 * HELD:
-                    yield rows("bytes", keys, sizes)
-                    keys, sizes = keys[:0], sizes[:0]
-        yield rows("word", word_hashes(list(words)), np.fromiter(words.values(), np.int64))
-        yield rows("bytes", keys, sizes)
+                    runs.append((new[first], np.diff(first, append=len(new))))
+                    if sum(len(r[0]) for r in runs) > 2 * len(runs[0][0]) + HELD:
+                        merge()
+                if len(words) > HELD or runs and len(runs[0][0]) > 4 * HELD:
+                    yield from passed_on()
+        yield from passed_on()
 
     return (docs.select(F.col("text").cast("binary")).mapInArrow(run, COUNTS)
             .groupBy("kind", "key").agg(F.sum("n").alias("n")))
