@@ -64,7 +64,10 @@ def fingerprints(docs: DataFrame, words: int = WORDS) -> DataFrame:
 
 
 def close_fingerprints(prints: DataFrame, distance: int = BITS) -> DataFrame:
-    """Pairs ``a``, ``b`` of the distinct ``bits`` that differ in 1 to ``distance`` bits."""
+    """Pairs ``a``, ``b`` of the distinct ``bits`` that differ in 1 to ``distance`` bits.
+
+    A pair is there in either order, or in both where both halves led to it.
+    """
     # One half has at most distance // 2 differing bits; each side changes half of those.
     radius = (distance // 2 + 1) // 2
     ball = [sum(1 << bit for bit in flipped) for r in range(radius + 1)
@@ -73,11 +76,14 @@ def close_fingerprints(prints: DataFrame, distance: int = BITS) -> DataFrame:
     high = F.shiftrightunsigned("bits", 32)
     entries = prints.select("bits", F.explode(F.array(low, high.bitwiseOR(F.lit(1 << 32)))).alias("half")) \
         .select("bits", F.explode(F.array(*[F.lit(m).cast("bigint") for m in ball])).alias("flip"), "half") \
-        .select("bits", F.col("half").bitwiseXOR(F.col("flip")).alias("value"))
-    a, b = entries.alias("a"), entries.alias("b")
-    return (a.join(b, (F.col("a.value") == F.col("b.value")) & (F.col("a.bits") < F.col("b.bits"))
+        .select("bits", "flip", F.col("half").bitwiseXOR(F.col("flip")).alias("value"))
+    # The entries are many times the fingerprints they are estimated by, so they are never broadcast.
+    a, b = entries.alias("a"), entries.alias("b").hint("merge")
+    # Two fingerprints meet at several values; one order of their changes is enough.
+    once = (F.col("a.flip") < F.col("b.flip")) | ((F.col("a.flip") == 0) & (F.col("b.flip") == 0))
+    return (a.join(b, (F.col("a.value") == F.col("b.value")) & (F.col("a.bits") != F.col("b.bits")) & once
                    & (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= distance))
-            .select(F.col("a.bits").alias("a"), F.col("b.bits").alias("b")).distinct())
+            .select(F.col("a.bits").alias("a"), F.col("b.bits").alias("b")))
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, distance: int = BITS) -> DataFrame:
