@@ -37,7 +37,6 @@ DEFAULT_MIN_SALARY = "85000"
 # Snapshot file naming and the canvas size recorded when a save has none.
 AUTOSAVE_FILE = "autosave_backup.png"
 MANUAL_PREFIX = "drawing_"
-MANUAL_STAMP = "yyyyMMdd_HHmmss"
 SNAPSHOT_SUFFIX = ".png"
 META_SUFFIX = "_meta.json"
 DEFAULT_WIDTH = 1024

@@ -1,20 +1,23 @@
 """Register writes: bootstrap, submission validation, id assignment and removals.
 
 The register is Parquet, which has no identity column and no in-place delete.
-So a register lives in a folder with two parts: ``data`` (the rows) and
-``last_id`` (a one-row table with the largest id ever issued).  New rows take
-ids after ``last_id``, which is advanced before the rows are appended, so a
-failure can leave a gap but never a repeated id.  Deletes write the remaining
-rows as a new version and leave ``last_id`` alone, so deleted ids are never
-issued again.
+So a register lives in a folder that every writer shares: ``data`` (the rows, each
+writer's in a folder of its own), ``last_id`` (the ids given to each writer; only
+ever appended to) and ``handled`` (submissions whose rows an earlier version held).
+New rows take ids after the largest one given out, which is recorded before the
+rows are written, so a failure can leave a gap but never a repeated id.  Deletes
+write the remaining rows as a new version that takes the last id along, so deleted
+ids are never issued again.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from officeflow import config
 from officeflow.functions.numbers import with_amount
@@ -33,26 +36,62 @@ def data_path(register: str) -> str:
     return f"{register.rstrip('/')}/data"
 
 
+def handled_path(register: str) -> str:
+    return f"{register.rstrip('/')}/handled"
+
+
 def last_id_path(register: str) -> str:
     return f"{register.rstrip('/')}/last_id"
 
 
+REGISTER_ROWS = T.StructType([*tables.STAFF.fields, T.StructField("submission_id", T.LongType())])
+
+
+def register_rows(spark: SparkSession, register: str) -> DataFrame:
+    """The register with the submission that each row came from, if any."""
+    if not path_has_data(spark, data_path(register)):
+        return spark.createDataFrame([], REGISTER_ROWS)
+    return spark.read.schema(REGISTER_ROWS).parquet(data_path(register)) \
+        .select(*REGISTER_ROWS.names)
+
+
 def read_register(spark: SparkSession, register: str) -> DataFrame:
-    return spark.read.schema(tables.STAFF).parquet(data_path(register))
+    return register_rows(spark, register).select(*STAFF_COLUMNS)
+
+
+def add_rows(rows: DataFrame, register: str, writer: str) -> None:
+    """Write a writer's rows; writing them again replaces them."""
+    submission = F.col("submission_id") if "submission_id" in rows.columns else F.lit(None).cast("bigint")
+    rows.select(*STAFF_COLUMNS, submission.alias("submission_id")) \
+        .write.mode("overwrite").parquet(f"{data_path(register)}/writer={writer}")
 
 
 def read_last_id(spark: SparkSession, register: str) -> int | None:
-    """The stored last issued id, or None when the register has never recorded one."""
+    """The largest id ever given out, or None when the register has never recorded one."""
     path = last_id_path(register)
     if not path_has_data(spark, path):
         return None
-    row = spark.read.parquet(path).agg(F.max("last_id")).first()
+    row = spark.read.schema("last_id bigint").parquet(path).agg(F.max("last_id")).first()
     return None if row is None or row[0] is None else int(row[0])
 
 
-def write_last_id(spark: SparkSession, register: str, value: int) -> None:
-    spark.createDataFrame([(int(value),)], "last_id bigint").write.mode("overwrite") \
-        .parquet(last_id_path(register))
+def write_last_id(spark: SparkSession, register: str, value: int, start: int | None = None,
+                  writer: str | None = None) -> None:
+    """Record that ``writer`` has the ids after ``start`` up to ``value``; nothing is taken back."""
+    spark.createDataFrame([(int(value), start, writer)], "last_id bigint, start bigint, writer string") \
+        .write.mode("append").parquet(last_id_path(register))
+
+
+def issue_ids(spark: SparkSession, register: str, count: int, writer: str) -> int:
+    """Give ``count`` ids to ``writer`` and return the id before them; a writer that asks again keeps its own."""
+    if path_has_data(spark, last_id_path(register)):
+        given = spark.read.schema("last_id bigint, start bigint, writer string") \
+            .parquet(last_id_path(register)).where(F.col("writer") == writer).first()
+        if given is not None:
+            return int(given["start"])
+    start = read_last_id(spark, register) or 0
+    write_last_id(spark, register, start + count, start, writer)
+    return start
 
 
 def largest_id(staff: DataFrame) -> int:
@@ -70,24 +109,15 @@ def bootstrap(spark: SparkSession, register: str, source: DataFrame | None = Non
               seed=config.SEED_EMPLOYEES) -> DataFrame:
     """Make sure the register exists with its schema and holds rows.
 
-    ``source`` is an existing register table to adopt (it may be None or empty).
-    If it has rows it is the register, unchanged, and its largest id is recorded
-    when no last id is stored yet.  Otherwise the register folder is created
-    with the fixed schema and, when it has no rows, seeded with ids ``1..n``.
-    Running it again on its own output changes nothing.
+    A register without rows takes those of ``source``, an existing table that may be
+    None or empty, or else the seed with ids ``1..n``.  A register with rows stays as
+    it is.
     """
-    if source is not None and not source.isEmpty():
-        if read_last_id(spark, register) is None:
-            write_last_id(spark, register, largest_id(source))
-        return source.select(*STAFF_COLUMNS)
-    data = data_path(register)
-    tables.empty_frame(spark, "staff").write.mode("ignore").parquet(data)
-    current = read_register(spark, register)
-    if current.isEmpty():
-        seeded = seed_frame(spark, seed)
-        stored = read_last_id(spark, register) or 0
-        write_last_id(spark, register, max(stored, len(seed)))
-        seeded.write.mode("append").parquet(data)
+    if register_rows(spark, register).isEmpty():
+        adopted = source is not None and not source.isEmpty()
+        rows = source if adopted else seed_frame(spark, seed)
+        write_last_id(spark, register, largest_id(rows))
+        add_rows(rows, register, "first")
     return read_register(spark, register)
 
 
@@ -125,31 +155,46 @@ def number_accepted(checked: DataFrame, last_id: int) -> DataFrame:
                            "salary", "hire_date")
 
 
+def quarantine_rows(forms: DataFrame, checked: DataFrame) -> DataFrame:
+    """Rejected submissions as they were typed, all fields, with the reason."""
+    reasons = checked.where("not accepted").select("submission_id", "reject_reason")
+    return forms.select("submission_id", "submitted_at", *FORM_FIELDS).join(reasons, "submission_id")
+
+
+def append_submissions(spark: SparkSession, forms: DataFrame, register: str, writer: str,
+                       quarantine: str) -> int:
+    """Validate submissions, number and append the accepted, quarantine the rest; return the rows written."""
+    checked = validate_submissions(forms)
+    quarantine_rows(forms, checked).write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}/writer={writer}")
+    numbered = number_accepted(checked, 0)
+    written = numbered.count()
+    if written:
+        start = issue_ids(spark, register, written, writer)
+        add_rows(numbered.withColumn("id", F.col("id") + F.lit(start)), register, writer)
+    return written
+
+
 def intake(spark: SparkSession, forms: DataFrame, register: str, base: DataFrame | None,
            quarantine: str) -> DataFrame:
-    """Validate, number and append new submissions; quarantine the rest.
+    """Append new submissions to the register and return the rows that came from submissions.
 
-    ``base`` is the register as it stands when no last id is stored yet.  The
-    stored last id is advanced before rows are appended.  Returns the appended
-    rows; ``count()`` on it is the number of rows written.
+    A register without rows first takes those of ``base``.  Submissions that already
+    are in the register, or were before they were removed, are not appended again.
     """
-    checked = validate_submissions(forms)
-    rejected = checked.where(~F.col("accepted")).select(
-        "submission_id", *[F.col(f) for f in ("name", "position", "department", "hire_date")],
-        "reject_reason")
-    rejected.write.mode("append").parquet(quarantine)
-    stored = read_last_id(spark, register)
-    start = stored if stored is not None else (largest_id(base) if base is not None else 0)
-    numbered = number_accepted(checked, start)
-    issued = numbered.agg(F.count(F.lit(1)), F.max("id")).first()
-    written = int(issued[0] or 0)
-    if written:
-        write_last_id(spark, register, int(issued[1]))
-    numbered.write.mode("append").parquet(f"{register.rstrip('/')}/appended")
-    numbered.drop("submission_id").write.mode("append").parquet(data_path(register))
+    if base is not None:
+        bootstrap(spark, register, base, seed=())
+    known = register_rows(spark, register).select("submission_id").where("submission_id is not null")
+    if path_has_data(spark, handled_path(register)):
+        known = known.unionByName(spark.read.schema("submission_id bigint").parquet(handled_path(register)))
+    written = append_submissions(spark, forms.join(known, "submission_id", "left_anti"), register,
+                                 f"intake-{uuid.uuid4().hex[:12]}", quarantine)
     write_report(spark, register, "intake", written)
-    return (spark.read.parquet(f"{register.rstrip('/')}/appended")
-            .where(F.col("id") > F.lit(start)))
+    return submitted_rows(spark, register)
+
+
+def submitted_rows(spark: SparkSession, register: str) -> DataFrame:
+    return register_rows(spark, register).where("submission_id is not null").select(
+        "id", "submission_id", *FORM_FIELDS)
 
 
 def write_report(spark: SparkSession, register: str, action: str, rows: int) -> None:
@@ -160,12 +205,6 @@ def write_report(spark: SparkSession, register: str, action: str, rows: int) ->
 
 # ---------------------------------------------------------------- removals
 
-def remaining_after_removals(staff: DataFrame, removals: DataFrame) -> DataFrame:
-    """Register rows whose id no removal request names."""
-    requested = removals.select(F.col("staff_id").alias("id")).distinct()
-    return staff.join(requested, "id", "left_anti").select(*STAFF_COLUMNS)
-
-
 def removal_counts(staff: DataFrame, removals: DataFrame) -> DataFrame:
     """Rows removed by each request, applied in order of requested_at, then removal_id.
 
@@ -183,17 +222,22 @@ def removal_counts(staff: DataFrame, removals: DataFrame) -> DataFrame:
                     F.coalesce(F.col("hit"), F.lit(0).cast("bigint")).alias("rows_affected")))
 
 
-def apply_removals(spark: SparkSession, staff: DataFrame, removals: DataFrame,
-                   new_version: str, last_id: int | None = None) -> tuple[DataFrame, int]:
-    """Write the remaining rows as a new register version; return it and the rows affected.
+def apply_removals(spark: SparkSession, register: str, removals: DataFrame,
+                   new_version: str) -> tuple[DataFrame, int]:
+    """Write the register's remaining rows as a new version; return it and the rows removed.
 
-    The source version is never overwritten.  The last issued id is carried
-    into the new version unchanged, so deleted ids are never reissued.
+    The register itself is not changed.  The new version takes along the last id given
+    out and the submissions handled, so neither comes back.
     """
+    rows = register_rows(spark, register)
     requested = removals.select(F.col("staff_id").alias("id")).distinct()
-    affected = staff.join(requested, "id", "left_semi").count()
-    remaining = remaining_after_removals(staff, removals)
-    remaining.write.mode("errorifexists").parquet(data_path(new_version))
-    write_last_id(spark, new_version, last_id if last_id is not None else largest_id(staff))
+    affected = rows.join(requested, "id", "left_semi").count()
+    write_last_id(spark, new_version, read_last_id(spark, register) or 0)
+    handled = rows.select("submission_id").where("submission_id is not null")
+    if path_has_data(spark, handled_path(register)):
+        handled = handled.unionByName(
+            spark.read.schema("submission_id bigint").parquet(handled_path(register))).distinct()
+    handled.write.mode("errorifexists").parquet(handled_path(new_version))
+    add_rows(rows.join(requested, "id", "left_anti"), new_version, "first")
     write_report(spark, new_version, "removal", affected)
     return read_register(spark, new_version), affected

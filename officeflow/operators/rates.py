@@ -29,11 +29,9 @@ def _finite_nonzero(x: Column) -> Column:
 
 def payload_quotes(payload: Column) -> tuple[Column, Column, Column]:
     """``(valid, usd_quote, eur_quote)`` of a landed response body."""
-    v = J.parse_json(payload)
-    usd = J.number_member(v, "$.rates.USD")
-    eur = J.number_member(v, "$.rates.EUR")
-    valid = J.is_object(v) & J.is_object(J.member(v, "$.rates")) \
-        & _finite_nonzero(usd) & _finite_nonzero(eur)
+    rates = J.members(payload, "rates struct<USD: variant, EUR: variant>")["rates"]
+    usd, eur = J.number(rates["USD"]), J.number(rates["EUR"])
+    valid = _finite_nonzero(usd) & _finite_nonzero(eur)
     return F.coalesce(valid, F.lit(False)), usd, eur
 
 
@@ -202,10 +200,10 @@ def read_cache_files(files: DataFrame) -> DataFrame:
     numbers; extra members are ignored.
     """
     caches = files.where(F.col("path").endswith("/rates_cache.json"))
-    v = J.parse_json(F.col("body"))
-    rates = {k: J.number_member(v, f"$.{k}") for k in SET_FIELDS}
+    v = J.members("body", ", ".join(f"{k} variant" for k in SET_FIELDS))
+    rates = {k: J.number(v[k]) for k in SET_FIELDS}
     accepted = F.coalesce(
-        J.is_object(v) & rates["usd_to_rub"].isNotNull() & rates["eur_to_rub"].isNotNull()
+        rates["usd_to_rub"].isNotNull() & rates["eur_to_rub"].isNotNull()
         & rates["usd_to_eur"].isNotNull(), F.lit(False))
     return caches.select("file_id", "path", "modified_at", accepted.alias("accepted"),
                          *[F.when(accepted, rates[k]).alias(k) for k in SET_FIELDS])
@@ -231,7 +229,7 @@ def feed_health(feed: DataFrame) -> DataFrame:
     valid = payload_quotes(F.col("payload"))[0]
     flagged = feed.select("fetched_at", "payload", valid.alias("valid"))
     empty = F.col("payload").isNull() | (F.length("payload") == 0)
-    parsed = J.parse_json(F.col("payload")).isNotNull()
+    parsed = J.is_json("payload")
     return flagged.groupBy(F.to_date("fetched_at").alias("day")).agg(
         F.count(F.lit(1)).alias("fetches"),
         F.count_if("valid").alias("valid"),

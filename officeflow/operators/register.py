@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from officeflow import config
 from officeflow.functions.numbers import NUMBER_PATTERN, fixed_plain
 from officeflow.functions.ordering import number_rows
-from officeflow.functions.text import contains_term, strip_text
+from officeflow.functions.text import strip_ws, contains_term, strip_text
 
 STAFF_COLUMNS = ("id", "name", "position", "department", "salary", "hire_date")
 PICKABLE_FIELDS = ("name", "position", "department", "salary", "hire_date")
@@ -197,6 +197,16 @@ def hiring_timeline(staff: DataFrame) -> DataFrame:
             .orderBy(F.col("hire_date").asc_nulls_first()))
 
 
+def salary_history(staff: DataFrame) -> DataFrame:
+    """Headcount and mean salary per department and year of hire (NULL when the date is unreadable)."""
+    text = strip_ws(F.col("hire_date"))
+    iso = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text) \
+        .when(text.rlike(r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}\z"), F.concat_ws(
+            "-", F.substring(text, 7, 4), F.substring(text, 4, 2), F.substring(text, 1, 2)))
+    return staff.groupBy("department", F.year(iso.try_cast("date")).alias("hire_year")).agg(
+        F.count(F.lit(1)).alias("headcount"), F.avg("salary").alias("avg_salary"))
+
+
 def salary_in_currencies(report: DataFrame, usd_to_rub: float, eur_to_rub: float) -> DataFrame:
     """Mean salaries (roubles) also in dollars and euros at the given rouble prices."""
     return report.select(

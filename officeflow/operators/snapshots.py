@@ -23,15 +23,27 @@ CATALOG_COLUMNS = ("canvas_id", "image_path", "meta_name", "width", "height", "c
 SIDECAR_FIELDS = ("image_path", "width", "height", "created_at", "file_size")
 
 
-def has_content(col: str = "content") -> Column:
-    return F.col(col).isNotNull() & (F.octet_length(col) > 0)
+def with_size(saves: DataFrame) -> DataFrame:
+    """Saves with ``file_size``, the length of their content, 0 when nothing was drawn."""
+    if "file_size" in saves.columns:
+        return saves
+    return saves.withColumn("file_size", F.coalesce(F.octet_length("content"), F.lit(0)).cast("bigint"))
+
+
+def without_bytes(saves: DataFrame) -> DataFrame:
+    """One row per save with its size but not its image, for results that need no images."""
+    return with_size(saves).drop("content").distinct()
+
+
+def has_content() -> Column:
+    return F.col("file_size") > 0
 
 
 def target_file(kind: Column | str = "kind", ts: Column | str = "ts") -> Column:
     """The file a save writes: the autosave name, or the manual name from its second."""
     k = F.col(kind) if isinstance(kind, str) else kind
     t = F.col(ts) if isinstance(ts, str) else ts
-    manual = F.concat(F.lit(config.MANUAL_PREFIX), F.date_format(t, config.MANUAL_STAMP),
+    manual = F.concat(F.lit(config.MANUAL_PREFIX), F.translate(F.substring(t.cast("string"), 1, 19), " -:", "_"),
                       F.lit(config.SNAPSHOT_SUFFIX))
     return (F.when(k == "auto", F.lit(config.AUTOSAVE_FILE))
             .when(k == "manual", manual))
@@ -39,23 +51,22 @@ def target_file(kind: Column | str = "kind", ts: Column | str = "ts") -> Column:
 
 def _keep_last(saves: DataFrame) -> DataFrame:
     """Per (canvas_id, file_name): the save with the latest ts, ties by larger save_id."""
+    columns = [c for c in ("save_id", "ts", "content", "file_size", "width", "height")
+               if c in saves.columns]
     kept = saves.groupBy("canvas_id", "file_name").agg(
-        F.max_by(F.struct("save_id", "ts", "content", "width", "height"),
-                 F.struct("ts", "save_id")).alias("k"))
-    return kept.select("canvas_id", "file_name", "k.save_id", "k.ts", "k.content",
-                       F.octet_length("k.content").cast("bigint").alias("file_size"),
-                       "k.width", "k.height")
+        F.max_by(F.struct(*columns), F.struct("ts", "save_id")).alias("k"))
+    return kept.select("canvas_id", "file_name", "k.*")
 
 
 def versioned(saves: DataFrame) -> DataFrame:
     """Manual saves kept as one version per canvas and second (``saves``: one row per save_id)."""
-    manual = saves.where((F.col("kind") == "manual") & has_content())
+    manual = with_size(saves).where((F.col("kind") == "manual") & has_content())
     return _keep_last(manual.withColumn("file_name", target_file()))
 
 
 def latest(saves: DataFrame) -> DataFrame:
     """The newest autosave with content per canvas, as ``autosave_backup.png``."""
-    auto = saves.where((F.col("kind") == "auto") & has_content())
+    auto = with_size(saves).where((F.col("kind") == "auto") & has_content())
     return _keep_last(auto.withColumn("file_name", F.lit(config.AUTOSAVE_FILE)))
 
 
@@ -65,7 +76,7 @@ def stored_files(saves: DataFrame) -> DataFrame:
 
 def rejected_manual(saves: DataFrame) -> DataFrame:
     """Manual saves with no content: errors to report, nothing is stored for them."""
-    return saves.where((F.col("kind") == "manual") & ~has_content()).select(
+    return with_size(saves).where((F.col("kind") == "manual") & ~has_content()).select(
         "save_id", "canvas_id", "ts", F.lit("no_content").alias("error"))
 
 
@@ -88,9 +99,8 @@ def catalog(stored: DataFrame) -> DataFrame:
 def iso_timestamp(col: Column | str) -> Column:
     """ISO 8601 text of a naive timestamp; the fraction is written only when non-zero."""
     t = F.col(col) if isinstance(col, str) else col
-    return F.when(F.date_format(t, "SSSSSS") == "000000",
-                  F.date_format(t, "yyyy-MM-dd'T'HH:mm:ss")) \
-        .otherwise(F.date_format(t, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))
+    text = F.replace(t.cast("string"), F.lit(" "), F.lit("T"))
+    return F.when(F.length(text) > 19, F.rpad(text, 26, "0")).otherwise(text)
 
 
 def sidecar_json(cat: DataFrame) -> DataFrame:
@@ -102,7 +112,7 @@ def sidecar_json(cat: DataFrame) -> DataFrame:
 
 def save_outcomes(saves: DataFrame) -> DataFrame:
     """Each save's target file and outcome: stored, superseded, rejected or skipped."""
-    known = saves.where(F.col("kind").isin("auto", "manual"))
+    known = with_size(saves).where(F.col("kind").isin("auto", "manual"))
     kept = stored_files(saves).select("save_id", F.lit(True).alias("_kept"))
     outcome = (F.when(~has_content() & (F.col("kind") == "manual"), F.lit("rejected"))
                .when(~has_content(), F.lit("skipped"))
@@ -115,22 +125,22 @@ def save_outcomes(saves: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- sidecars on disk
 
-_CREATED_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+_CREATED_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
 def load_sidecars(files: DataFrame) -> DataFrame:
     """Metadata sidecars with ``accepted`` and their parsed fields (NULL when not accepted)."""
     side = files.where(F.col("path").endswith(config.META_SUFFIX))
-    v = J.parse_json(F.col("body"))
     body = F.col("body")
-    image_path = J.string_member(v, "$.image_path")
-    width = J.integer_member(v, "$.width", body, "int")
-    height = J.integer_member(v, "$.height", body, "int")
-    size = J.integer_member(v, "$.file_size", body, "bigint")
-    created_text = J.string_member(v, "$.created_at")
+    v = J.members(body, ", ".join(f"{f} variant" for f in SIDECAR_FIELDS))
+    image_path = J.string(v["image_path"])
+    width = J.integer(v["width"], body, "$.width", "int")
+    height = J.integer(v["height"], body, "$.height", "int")
+    size = J.integer(v["file_size"], body, "$.file_size", "bigint")
+    created_text = J.string(v["created_at"])
     created = F.when(created_text.rlike(_CREATED_PATTERN),
                      created_text.try_cast("timestamp_ntz"))
-    accepted = F.coalesce(J.is_object(v) & image_path.isNotNull() & width.isNotNull()
+    accepted = F.coalesce(image_path.isNotNull() & width.isNotNull()
                           & height.isNotNull() & size.isNotNull() & created.isNotNull(),
                           F.lit(False))
     return side.select(

@@ -70,5 +70,7 @@ JOBS = {
     "stream_autosave": autosave.stream_autosave,
     "session_activity": conversion.session_activity,
     "rate_feed_health": rates.rate_feed_health,
+    "department_salary_history": register.department_salary_history,
+    "conversion_volume_by_day": conversion.conversion_volume_by_day,
     "snapshot_storage_by_canvas": snapshots.snapshot_storage_by_canvas,
 }

@@ -70,6 +70,13 @@ def convert_asof(spark: SparkSession, root: str) -> DataFrame:
     return C.convert_asof(edits, _resolved(spark, root))
 
 
+def conversion_volume_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Valid conversions and their rouble total per day and source currency, at the rates of their time."""
+    return (convert_asof(spark, root).where("valid")
+            .groupBy(F.to_date("ts").alias("day"), "currency")
+            .agg(F.count(F.lit(1)).alias("conversions"), F.sum("rub").alias("rub_total")))
+
+
 def conversion_history(spark: SparkSession, root: str) -> DataFrame:
     return H.history_of_conversions(convert_asof(spark, root))
 
@@ -87,9 +94,7 @@ def run_conversion(spark: SparkSession, edits: DataFrame, resolved: DataFrame,
     priced = C.convert_asof(edits, resolved)
     priced.write.mode("overwrite").parquet(f"{base}/priced")
     stored = spark.read.parquet(f"{base}/priced")
-    rejected = stored.where(~F.col("valid")).select("request_id")
-    C.rejects(edits.join(rejected, "request_id", "left_semi").distinct()) \
-        .write.mode("overwrite").parquet(f"{base}/quarantine")
+    C.rejects(edits).distinct().write.mode("overwrite").parquet(f"{base}/quarantine")
     texts = C.display_texts(stored).select(
         "request_id", "session_id", "ts", "currency", "valid", "rate_source",
         "usd_text", "eur_text", "rub_text")

@@ -122,6 +122,10 @@ def department_salary_in_currencies(spark: SparkSession, root: str) -> DataFrame
     return R.salary_in_currencies(report, rates["usd_to_rub"], rates["eur_to_rub"])
 
 
+def department_salary_history(spark: SparkSession, root: str) -> DataFrame:
+    return R.salary_history(_staff(spark, root))
+
+
 def write_reports(staff: DataFrame, folder: str) -> DataFrame:
     """Write every register report as a text file folder; return the written pieces.
 
@@ -155,12 +159,14 @@ def staff_intake(spark: SparkSession, root: str, register: str | None = None) ->
     return I.intake(spark, forms, run, _staff(spark, root), f"{run.rstrip('/')}/quarantine")
 
 
-def staff_removal(spark: SparkSession, root: str, new_version: str | None = None) -> DataFrame:
+def staff_removal(spark: SparkSession, root: str, register: str | None = None,
+                  new_version: str | None = None) -> DataFrame:
     """Apply every removal request and publish the remaining rows as a new register version."""
-    staff = _staff(spark, root)
-    removals = tables.read_table(spark, root, "staff_removals")
-    target = new_version or new_run_folder(spark, "register-version")
-    remaining, _affected = I.apply_removals(spark, staff, removals, target)
+    register = register or new_run_folder(spark, "register")
+    I.bootstrap(spark, register, _staff(spark, root), seed=())
+    remaining, _affected = I.apply_removals(
+        spark, register, tables.read_table(spark, root, "staff_removals"),
+        new_version or new_run_folder(spark, "register-version"))
     return remaining
 
 

@@ -11,19 +11,34 @@ from officeflow.sources.storage import new_run_folder
 
 
 def _saves(spark: SparkSession, root: str) -> DataFrame:
-    return tables.read_distinct(spark, root, "canvas_saves")
+    """All saves as delivered: of equal copies the latest save wins as well."""
+    return tables.read_table(spark, root, "canvas_saves")
 
 
-def versioned_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    return S.versioned(_saves(spark, root)).select(*S.STORED_COLUMNS)
+def _kept(spark: SparkSession, stored: DataFrame, folder: str) -> DataFrame:
+    stored.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/files")
+    return spark.read.parquet(f"{folder.rstrip('/')}/files").select(*S.STORED_COLUMNS)
 
 
-def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return S.latest(_saves(spark, root)).select(*S.STORED_COLUMNS)
+def versioned_snapshots(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Store every kept version of the manual saves under ``files``, and rejected ones under ``errors``."""
+    folder = folder or new_run_folder(spark, "versioned-snapshots")
+    saves = _saves(spark, root)
+    S.rejected_manual(saves).distinct().write.mode("overwrite").parquet(f"{folder.rstrip('/')}/errors")
+    return _kept(spark, S.versioned(saves), folder)
 
 
-def snapshot_catalog(spark: SparkSession, root: str) -> DataFrame:
-    return S.catalog(S.stored_files(_saves(spark, root)))
+def latest_snapshot(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Replace the stored autosaves by the newest one of each canvas."""
+    return _kept(spark, S.latest(_saves(spark, root)), folder or new_run_folder(spark, "latest-snapshots"))
+
+
+def snapshot_catalog(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write a JSON sidecar for each stored file, and return the records."""
+    catalog = S.catalog(S.stored_files(S.without_bytes(_saves(spark, root))))
+    S.sidecar_json(catalog).write.mode("overwrite").parquet(
+        f"{(folder or new_run_folder(spark, 'snapshot-catalog')).rstrip('/')}/sidecars")
+    return catalog
 
 
 def store_saves(spark: SparkSession, saves: DataFrame, folder: str) -> DataFrame:
@@ -38,8 +53,9 @@ def store_saves(spark: SparkSession, saves: DataFrame, folder: str) -> DataFrame
     stored.write.mode("overwrite").parquet(f"{base}/files")
     files = spark.read.parquet(f"{base}/files")
     S.sidecar_json(S.catalog(files)).write.mode("overwrite").parquet(f"{base}/sidecars")
-    S.rejected_manual(saves).write.mode("overwrite").parquet(f"{base}/errors")
-    S.save_outcomes(saves).write.mode("overwrite").parquet(f"{base}/outcomes")
+    light = S.without_bytes(saves)
+    S.rejected_manual(light).write.mode("overwrite").parquet(f"{base}/errors")
+    S.save_outcomes(light).write.mode("overwrite").parquet(f"{base}/outcomes")
     return spark.read.parquet(f"{base}/outcomes")
 
 
@@ -51,7 +67,8 @@ def sidecar_catalog_load(spark: SparkSession, root: str, quarantine: str | None
     """Load sidecars into a catalog; rejected ones are written to a quarantine table."""
     loaded = S.load_sidecars(tables.read_table(spark, root, "json_files"))
     target = quarantine or new_run_folder(spark, "sidecar-quarantine")
-    loaded.where("NOT accepted").select("file_id", "path", "modified_at") \
+    files = tables.read_table(spark, root, "json_files").select("file_id", "body")
+    loaded.where("NOT accepted").select("file_id", "path", "modified_at").join(files, "file_id") \
         .write.mode("overwrite").parquet(target)
     return loaded.drop("modified_at")
 
@@ -62,4 +79,4 @@ def current_snapshot_metadata(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_storage_by_canvas(spark: SparkSession, root: str) -> DataFrame:
-    return S.storage_by_canvas(_saves(spark, root))
+    return S.storage_by_canvas(S.without_bytes(_saves(spark, root)))

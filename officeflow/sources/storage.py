@@ -2,8 +2,8 @@
 
 Jobs never pick a machine-local folder.  The work folder is the session's
 ``spark.checkpoint.dir`` (the shared location a cluster names for reliable
-checkpoints); only when a session has none is one placed under the session's
-warehouse folder.  Every run writes into a fresh sub-folder of it.
+checkpoints); only when a session has none is one placed in the home folder of
+Hadoop's default file system, which a cluster shares.  Every run writes into a fresh sub-folder of it.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = warehouse.rstrip("/") + "/officeflow-checkpoints"
+        files = sc._jvm.org.apache.hadoop.fs.FileSystem.get(sc._jsc.hadoopConfiguration())
+        configured = files.getHomeDirectory().toString().rstrip("/") + "/officeflow-checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

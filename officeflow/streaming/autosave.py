@@ -26,7 +26,7 @@ STORE_SCHEMA_COLUMNS = ("canvas_id", "file_name", "save_id", "ts", "content", "f
 
 def newest_autosaves(saves: DataFrame) -> DataFrame:
     """Streaming aggregate: the newest autosave with content per canvas."""
-    auto = saves.where((F.col("kind") == "auto") & S.has_content())
+    auto = S.with_size(saves).where((F.col("kind") == "auto") & S.has_content())
     kept = auto.groupBy("canvas_id").agg(
         F.max_by(F.struct("save_id", "ts", "content", "width", "height"),
                  F.struct("ts", "save_id")).alias("k"))

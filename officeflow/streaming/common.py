@@ -13,14 +13,13 @@ def read_stream(spark: SparkSession, folder: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the files of table ``name`` from ``folder`` with the declared schema.
 
-    Files named ``<name>.parquet`` or ``<name>*.parquet`` are picked up, so a
-    table delivered as one file or as several files streams the same way.
+    Whatever matches ``<name>*.parquet`` is read, be it a file, several files or
+    a folder of part files.
     """
-    reader = (spark.readStream.schema(tables.SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(tables.SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def run_until_done(query: StreamingQuery) -> None:

@@ -14,6 +14,8 @@ most ``cap`` strings and survives restarts with the checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -22,7 +24,7 @@ from officeflow import config
 from officeflow.operators import conversion as C
 from officeflow.operators import rates as RT
 from officeflow.sources import tables
-from officeflow.sources.storage import new_run_folder, path_has_data
+from officeflow.sources.storage import new_run_folder
 from officeflow.streaming.common import (batch_folder, read_batches, read_stream, run_until_done,
                                          start)
 
@@ -31,39 +33,39 @@ CONVERTED_SCHEMA = (
     "valid boolean, usd double, eur double, rub double, rate_fetch_id bigint, rate_source string")
 
 
-def conversion_handler(spark: SparkSession, resolved_path: str, output: str):
+def conversion_handler(rates: Callable[[], DataFrame], output: str):
     """The ``foreachBatch`` step: price the batch as of each row's time, write its folder."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        resolved = spark.read.parquet(resolved_path)
-        priced = C.convert_asof(batch, resolved)
+        priced = C.convert_asof(batch, rates())
         priced.write.mode("overwrite").parquet(batch_folder(output, batch_id))
     return handle
 
 
-def conversions(spark: SparkSession, source_folder: str, rates: DataFrame, folder: str,
+def conversions(spark: SparkSession, source_folder: str, rates: Callable[[], DataFrame], folder: str,
                 trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the streaming conversion over ``source_folder``; return the converted rows.
 
-    ``rates`` is the resolved rate history (one row per fetch).  It is written
-    once to the output folder and read by every batch.
+    ``rates`` gives the resolved rate history (one row per fetch).  Every batch asks
+    for it anew, so that fetches landed since the last one count.
     """
     base = folder.rstrip("/")
-    resolved_path = f"{base}/resolved_rates"
-    if not path_has_data(spark, resolved_path):
-        rates.write.mode("overwrite").parquet(resolved_path)
     output = f"{base}/converted"
     stream = read_stream(spark, source_folder, "amount_edits", max_files_per_trigger) \
         .dropDuplicates(["request_id"])
-    query = start(stream, conversion_handler(spark, resolved_path, output),
+    query = start(stream, conversion_handler(rates, output),
                   f"{base}/_checkpoint_conversions", trigger, name="conversions")
     if trigger is None:
         run_until_done(query)
     return read_batches(spark, output, CONVERTED_SCHEMA)
 
 
+def landed_rates(spark: SparkSession, root: str) -> Callable[[], DataFrame]:
+    """The resolved history of all fetches that have landed by the time of the call."""
+    return lambda: RT.resolve(RT.ingest(tables.read_distinct(spark, root, "rate_feed")))
+
+
 def stream_conversions(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    rates = RT.resolve(RT.ingest(tables.read_distinct(spark, root, "rate_feed")))
-    return conversions(spark, root, rates, folder or new_run_folder(spark, "stream-conversions"))
+    return conversions(spark, root, landed_rates(spark, root), folder or new_run_folder(spark, "stream-conversions"))
 
 
 # ---------------------------------------------------------------- histories
@@ -127,6 +129,5 @@ def final_histories(versions: DataFrame) -> DataFrame:
 
 def stream_history(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     run = folder or new_run_folder(spark, "stream-history")
-    rates = RT.resolve(RT.ingest(tables.read_distinct(spark, root, "rate_feed")))
-    conversions(spark, root, rates, f"{run.rstrip('/')}/conversions")
+    conversions(spark, root, landed_rates(spark, root), f"{run.rstrip('/')}/conversions")
     return histories(spark, f"{run.rstrip('/')}/conversions/converted", run)

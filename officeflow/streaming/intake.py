@@ -1,62 +1,39 @@
 """Streaming intake: validate, number and append submissions as they arrive.
 
 Submission ids are de-duplicated in the state store, so a copy arriving again,
-even after a restart, is not appended twice.  Each micro-batch numbers its
-accepted rows after the last id stored by the batches before it (in order of
-submission time), stores its own last id first, then writes its rows and its
-quarantine into folders named by batch id.  A replayed batch therefore gets
-the same ids and replaces its own output.
+even after a restart, is not appended twice.  Each micro-batch writes to the shared
+register under its own name.  The ids given to that name are recorded before its
+rows are written, so a replayed batch gets the same ids and replaces its own rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from officeflow.operators import intake as I
 from officeflow.sources import tables
 from officeflow.sources.storage import new_run_folder
-from officeflow.streaming.common import (batch_folder, read_batches, read_stream, run_until_done,
-                                         start)
+from officeflow.streaming.common import read_stream, run_until_done, start
 
-APPENDED_SCHEMA = ("id bigint, submission_id bigint, name string, position string, "
-                   "department string, salary double, hire_date string")
-
-
-LAST_ID_SCHEMA = "last_id bigint"
 
+def intake_stream(spark: SparkSession, source_folder: str, register: str, base: DataFrame,
+                  trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the streaming intake into ``register``; return its rows that came from submissions.
 
-def intake_handler(spark: SparkSession, register: str, base_last_id: int):
-    base = register.rstrip("/")
-    appended, quarantine, last_ids = f"{base}/appended", f"{base}/quarantine", f"{base}/last_ids"
+    A register without rows first takes those of ``base``.
+    """
+    I.bootstrap(spark, register, base, seed=())
+    folder = register.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        before = read_batches(spark, last_ids, LAST_ID_SCHEMA, below=batch_id) \
-            .agg(F.max("last_id")).first()[0]
-        start_id = max(int(before), base_last_id) if before is not None else base_last_id
-        checked = I.validate_submissions(batch)
-        checked.where(~F.col("accepted")).select(
-            "submission_id", "name", "position", "department", "hire_date", "reject_reason") \
-            .write.mode("overwrite").parquet(batch_folder(quarantine, batch_id))
-        numbered = I.number_accepted(checked, start_id)
-        issued = numbered.agg(F.max("id")).first()[0]
-        spark.createDataFrame([(int(issued if issued is not None else start_id),)], LAST_ID_SCHEMA) \
-            .write.mode("overwrite").parquet(batch_folder(last_ids, batch_id))
-        numbered.write.mode("overwrite").parquet(batch_folder(appended, batch_id))
-    return handle
+        I.append_submissions(spark, batch, register, f"stream-{batch_id}", f"{folder}/quarantine")
 
-
-def intake_stream(spark: SparkSession, source_folder: str, register: str, base: DataFrame,
-                  trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the streaming intake into ``register``; return the appended rows."""
-    base_last = I.largest_id(base)
     stream = read_stream(spark, source_folder, "staff_forms", max_files_per_trigger) \
         .dropDuplicates(["submission_id"])
-    query = start(stream, intake_handler(spark, register, base_last),
-                  f"{register.rstrip('/')}/_checkpoint", trigger, name="intake")
+    query = start(stream, handle, f"{folder}/_checkpoint", trigger, name="intake")
     if trigger is None:
         run_until_done(query)
-    return read_batches(spark, f"{register.rstrip('/')}/appended", APPENDED_SCHEMA)
+    return I.submitted_rows(spark, register)
 
 
 def stream_staff_intake(spark: SparkSession, root: str, register: str | None = None) -> DataFrame:

@@ -99,8 +99,9 @@ def test_removal_then_intake_never_reuses_ids(spark, seed, scratch):
          (3, dt.datetime(2024, 1, 3), 10)], tables.STAFF_REMOVALS)
     counts = {r["removal_id"]: r["rows_affected"] for r in I.removal_counts(seed, removals).collect()}
     assert counts == {1: 1, 2: 0, 3: 0}
-    version = os.path.join(scratch, "v2")
-    remaining, affected = I.apply_removals(spark, seed, removals, version)
+    register, version = os.path.join(scratch, "v1"), os.path.join(scratch, "v2")
+    I.bootstrap(spark, register, seed)
+    remaining, affected = I.apply_removals(spark, register, removals, version)
     assert affected == 1 and sorted(ids(remaining)) == list(range(1, 10))
     # Made-up submissions: one good, one with a blank name, one with a bad salary.
     forms = spark.createDataFrame(

@@ -54,9 +54,9 @@ def test_stream_conversions_and_history_equal_batch(spark, medium, folders):
     split_table(medium, "amount_edits", src, 4, "request_id")
     later = move_later(src, "amount_edits", 2, staging)
     resolved = RT.resolve(RT.ingest(tables.read_distinct(spark, medium, "rate_feed")))
-    conversions.conversions(spark, src, resolved, out, max_files_per_trigger=1)
+    conversions.conversions(spark, src, lambda: resolved, out, max_files_per_trigger=1)
     restore(staging, src, later)
-    got = conversions.conversions(spark, src, resolved, out, max_files_per_trigger=1)
+    got = conversions.conversions(spark, src, lambda: resolved, out, max_files_per_trigger=1)
     batch = C.convert_asof(tables.read_distinct(spark, medium, "amount_edits"), resolved)
     assert differences(got.toPandas(), batch.toPandas()) == []
     hist = conversions.histories(spark, os.path.join(out, "converted"), os.path.join(out, "h"))
