@@ -164,9 +164,12 @@ def elect_paths(pages: DataFrame) -> DataFrame:
 
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame([(host, path, score) for host, html in zip(batch["host"], batch["html"], strict=True)
-                                for path, score in Page(html or "").scores().items()],
-                               columns=["host", "path", "score"])
+            votes = []
+            for host, html in zip(batch["host"], batch["html"], strict=True):
+                scores = Page(html or "").scores()
+                # Every page has one vote to share out, so that a long one does not outvote many.
+                votes += [(host, path, score / sum(scores.values())) for path, score in scores.items()]
+            yield pd.DataFrame(votes, columns=["host", "path", "score"])
 
     return (pages.select(host_of("url").alias("host"), "html")
             .mapInPandas(vote, "host string, path string, score double")
