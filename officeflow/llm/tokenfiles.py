@@ -195,17 +195,17 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         table = Code(ids, lengths).decoder() if len(ids) else None
         for batch in batches:
             for row in range(len(batch)):
-                place, docs, sizes, n, offsets, bits = (batch[c][row].as_py() for c in (
-                    "place", "doc_ids", "lengths", "n_tokens", "offsets", "bits"))
+                first, docs, sizes, n, offsets, bits = (batch[c][row].as_py() for c in (
+                    "first", "doc_ids", "lengths", "n_tokens", "offsets", "bits"))
                 raw = decode(table, bits, np.array(offsets), n).tobytes()
                 ends = np.cumsum(sizes)
                 starts = (ends - sizes).tolist()
                 yield pa.record_batch(
-                    [pa.array([place] * len(docs), pa.int64()), pa.array(docs, pa.int64()),
-                     pa.array(starts, pa.int64()), pa.array(sizes, pa.int64()),
+                    [pa.array(docs, pa.int64()), pa.array([first + a for a in starts], pa.int64()),
+                     pa.array(sizes, pa.int64()),
                      pa.array([raw[a * 4:b * 4] for a, b in zip(starts, ends.tolist(), strict=True)],
                               pa.binary())],
-                    ["place", "doc_id", "within", "n_tokens", "ids"])
+                    ["doc_id", "start", "n_tokens", "ids"])
 
     # Places count within each partition that wrote, whose number is in their high bits.
     writer = F.shiftright("place", 33)
@@ -214,12 +214,12 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     writers = index.groupBy("writer").agg(F.sum("n_tokens").alias("n")) \
         .select("writer", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     in_writer = Window.partitionBy("writer").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    # A row for each block: joined before decoding, when a shuffle would move the coded bits at most.
     starts = (index.withColumn("earlier", F.coalesce(F.sum("n_tokens").over(in_writer), F.lit(0)))
               .join(writers, "writer").select("place", (F.col("before") + F.col("earlier")).alias("first")))
-    return (blocks.mapInArrow(decode_blocks, "place bigint, doc_id bigint, within bigint, "
-                              "n_tokens bigint, ids binary")
-            .join(starts, "place")
-            .select("doc_id", (F.col("first") + F.col("within")).alias("start"), "n_tokens", "ids"))
+    return blocks.join(tables.stored(starts, "block-starts"), "place") \
+        .select("first", "doc_ids", "lengths", "n_tokens", "offsets", "bits") \
+        .mapInArrow(decode_blocks, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
 def token_files_job(spark: SparkSession, folder: str, end_id: int = 2) -> DataFrame:

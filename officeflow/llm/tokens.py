@@ -52,7 +52,10 @@ class Encoder:
         if len(self.words) > KEPT_WORDS:
             self.words.clear()
         self.words |= {"": b"", " ": self._ids(" ").tobytes(), "\n": self._ids("\n").tobytes()}
-        lines = [w for w in words if w not in self.words]
+        # A comma or full stop after a letter has an id of its own, whatever the word.
+        ended = {w for w in words if w[-1:] in (",", ".") and w[-2:-1].isalpha()}
+        stems = (words - ended) | {w[:-1] for w in ended} | ({",", "."} if ended else set())
+        lines = [w for w in stems if w not in self.words]
         if lines:
             ids = self._ids("\n".join(lines) + "\n")
             ends = np.flatnonzero(ids == self.newline) * 4
@@ -60,6 +63,8 @@ class Encoder:
             for word, end in zip(lines, ends.tolist(), strict=True):
                 self.words[word] = raw[start:end]
                 start = end + 4
+        for word in ended:
+            self.words[word] = self.words[word[:-1]] + self.words[word[-1]]
 
     def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """One array of unsigned 32-bit ids for each text; NULL counts as empty."""
