@@ -64,24 +64,14 @@ class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or stores it with another type."""
 
 
-_VERIFIED: set[tuple[str, str, str]] = set()
-
-
 def check_stored_schema(spark: SparkSession, path: str, declared: T.StructType) -> None:
-    """Compare the stored Parquet schema (read from file footers) with the declared one.
-
-    A path that passed is not checked again within the same Spark application.
-    """
-    key = (spark.sparkContext.applicationId, path, declared.json())
-    if key in _VERIFIED:
-        return
+    """Compare the stored Parquet schema (read from a file's footer) with the declared one."""
     stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
     problems = [f"{f.name}: declared {f.dataType.simpleString()}, stored "
                 f"{stored[f.name].simpleString() if f.name in stored else 'nothing'}"
                 for f in declared.fields if stored.get(f.name) != f.dataType]
     if problems:
         raise SchemaMismatch(f"{path} does not match its declared schema: " + "; ".join(problems))
-    _VERIFIED.add(key)
 
 
 def read_table(spark: SparkSession, root: str, name: str, verify: bool = True) -> DataFrame:
