@@ -137,11 +137,11 @@ def write_token_files(docs: DataFrame, path: str, end_id: int, tokenizer: str |
     def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for raw in batch["ids"]:
-                more = np.bincount(np.frombuffer(raw.as_buffer(), dtype="<u4"))
-                if len(more) > len(counts):
-                    counts, more = more, counts
-                counts[: len(more)] += more
+            # A count per batch: one per document would fill an array of the vocabulary's size each time.
+            more = np.bincount(np.frombuffer(b"".join(batch["ids"].to_pylist()), dtype="<u4"))
+            if len(more) > len(counts):
+                counts, more = more, counts
+            counts[: len(more)] += more
         seen = np.flatnonzero(counts)
         yield pa.record_batch([pa.array(seen), pa.array(counts[seen])], ["id", "n"])
 
