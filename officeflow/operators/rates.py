@@ -46,6 +46,11 @@ def ingest(feed: DataFrame) -> DataFrame:
                        F.when(valid, eur).alias("eur_quote"))
 
 
+def rejected_responses(feed: DataFrame) -> DataFrame:
+    """The responses that give no rates, as they came."""
+    return feed.where(~payload_quotes(F.col("payload"))[0])
+
+
 def invert(ingested: DataFrame) -> DataFrame:
     """Rouble prices of one dollar and one euro from the quotes of valid fetches."""
     return ingested.where("valid").select(
@@ -193,8 +198,8 @@ def dimension(currencies: DataFrame, usd_to_rub: float, eur_to_rub: float) -> Da
 
 # ---------------------------------------------------------------- cache files
 
-def read_cache_files(files: DataFrame) -> DataFrame:
-    """Rate-cache files with ``accepted`` and their three rates.
+def read_cache_files(files: DataFrame, *also: str) -> DataFrame:
+    """Rate-cache files with ``accepted``, their three rates and the columns ``also``.
 
     Accepted when the body is a JSON object whose three members are JSON
     numbers; extra members are ignored.
@@ -206,7 +211,7 @@ def read_cache_files(files: DataFrame) -> DataFrame:
         rates["usd_to_rub"].isNotNull() & rates["eur_to_rub"].isNotNull()
         & rates["usd_to_eur"].isNotNull(), F.lit(False))
     return caches.select("file_id", "path", "modified_at", accepted.alias("accepted"),
-                         *[F.when(accepted, rates[k]).alias(k) for k in SET_FIELDS])
+                         *[F.when(accepted, rates[k]).alias(k) for k in SET_FIELDS], *also)
 
 
 def newest_per_path(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:

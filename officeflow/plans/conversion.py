@@ -23,7 +23,9 @@ def _resolved(spark: SparkSession, root: str) -> DataFrame:
 
 def amount_parsing(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
     """Parse every typed amount; text that is not a plain finite number goes to a quarantine table."""
-    parsed = C.amount_parsing(_edits(spark, root))
+    folder = new_run_folder(spark, "parsed-amounts")
+    C.amount_parsing(_edits(spark, root)).write.parquet(folder)
+    parsed = spark.read.parquet(folder)
     target = quarantine or new_run_folder(spark, "amount-quarantine")
     parsed.where(~F.col("valid")).select("request_id", "amount_text") \
         .write.mode("overwrite").parquet(target)

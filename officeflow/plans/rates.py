@@ -13,8 +13,12 @@ def _ingested(spark: SparkSession, root: str) -> DataFrame:
     return R.ingest(tables.read_distinct(spark, root, "rate_feed"))
 
 
-def rate_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return _ingested(spark, root)
+def rate_feed_ingest(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Read every landed response; those without usable rates are also written out as they came."""
+    feed = tables.read_distinct(spark, root, "rate_feed")
+    R.rejected_responses(feed).write.mode("overwrite").parquet(
+        quarantine or new_run_folder(spark, "rate-quarantine"))
+    return R.ingest(feed)
 
 
 def invert_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -60,8 +64,12 @@ def rate_dimension(spark: SparkSession, root: str) -> DataFrame:
     return R.dimension(currencies, rates["usd_to_rub"], rates["eur_to_rub"])
 
 
-def rate_cache_read(spark: SparkSession, root: str) -> DataFrame:
-    return R.read_cache_files(tables.read_table(spark, root, "json_files"))
+def rate_cache_read(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Read every rate-cache file; the bodies of unusable ones are written to a quarantine table."""
+    cached = R.read_cache_files(tables.read_table(spark, root, "json_files"), "body")
+    cached.where("not accepted").select("file_id", "path", "modified_at", "body") \
+        .write.mode("overwrite").parquet(quarantine or new_run_folder(spark, "rate-cache-quarantine"))
+    return cached.drop("body")
 
 
 def current_rate_caches(spark: SparkSession, root: str) -> DataFrame:

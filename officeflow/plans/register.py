@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,16 +131,20 @@ def department_salary_history(spark: SparkSession, root: str) -> DataFrame:
 def write_reports(staff: DataFrame, folder: str) -> DataFrame:
     """Write every register report as a text file folder; return the written pieces.
 
-    Pieces are range-sorted across tasks, so part files concatenated in name
-    order give the report; no task or driver holds a whole report.
+    Each report is computed once, into the table ``pieces``.  Pieces are range-sorted
+    across tasks, so part files concatenated in name order give the report; no task
+    or driver holds a whole report.
     """
-    pieces = None
-    for name, df in T.report_texts(staff).items():
-        ordered = df.orderBy(*T.piece_order())
-        ordered.select(F.regexp_replace("text", r"\n\z", "").alias("value")) \
-            .write.mode("overwrite").text(f"{folder.rstrip('/')}/{name}")
-        named = df.select(F.lit(name).alias("report"), "part", "by_number", "by_id", "by_text", "text")
-        pieces = named if pieces is None else pieces.unionByName(named)
+    base = folder.rstrip("/")
+    reports = T.report_texts(staff)
+    reduce(DataFrame.unionByName, [
+        df.select(F.lit(name).alias("report"), "part", "by_number", "by_id", "by_text", "text")
+        for name, df in reports.items()]).write.mode("overwrite").parquet(f"{base}/pieces")
+    pieces = staff.sparkSession.read.parquet(f"{base}/pieces")
+    for name in reports:
+        pieces.where(F.col("report") == name).orderBy(*T.piece_order()) \
+            .select(F.regexp_replace("text", r"\n\z", "").alias("value")) \
+            .write.mode("overwrite").text(f"{base}/{name}")
     return pieces
 
 

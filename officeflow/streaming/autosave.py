@@ -1,11 +1,13 @@
 """Streaming autosave: keep each canvas's newest autosave and its sidecar.
 
-A streaming aggregate holds, per canvas, the autosave with the latest ts
-(ties by larger save id) in Spark's state store, so late older saves, empty
-saves, manual saves and re-delivered copies never replace it.  Every trigger
-(30 seconds by default) writes the canvases that changed: a new version of
-the stored file table and sidecars.  A batch with no input writes nothing, the
-query can be stopped with ``stop()`` and restarts from its checkpoint.
+Every trigger (30 seconds by default) picks the newest autosave of each canvas
+in its micro-batch (latest ts, ties by larger save id) and stores it with its
+sidecar if it is newer than the one held.  What is held stands in a light index
+without images, so a batch writes the images of changed canvases alone, and late
+older saves, empty saves, manual saves and re-delivered copies replace nothing.
+The index names the batch folder that holds each canvas's image.  The query can be
+stopped with ``stop()`` and restarts from its checkpoint; a batch that is run
+again replaces what it wrote.
 """
 
 from __future__ import annotations
@@ -18,39 +20,31 @@ from officeflow.operators import snapshots as S
 from officeflow.sources.storage import new_run_folder
 from officeflow.streaming.common import latest_version, read_stream, run_until_done, start
 
-STORE_SCHEMA = ("canvas_id bigint, file_name string, save_id bigint, ts timestamp_ntz, "
-                "content binary, file_size bigint, width int, height int")
-STORE_SCHEMA_COLUMNS = ("canvas_id", "file_name", "save_id", "ts", "content", "file_size",
-                        "width", "height")
-
-
-def newest_autosaves(saves: DataFrame) -> DataFrame:
-    """Streaming aggregate: the newest autosave with content per canvas."""
-    auto = S.with_size(saves).where((F.col("kind") == "auto") & S.has_content())
-    kept = auto.groupBy("canvas_id").agg(
-        F.max_by(F.struct("save_id", "ts", "content", "width", "height"),
-                 F.struct("ts", "save_id")).alias("k"))
-    return kept.select("canvas_id", F.lit(config.AUTOSAVE_FILE).alias("file_name"),
-                       "k.save_id", "k.ts", "k.content",
-                       F.octet_length("k.content").cast("bigint").alias("file_size"),
-                       "k.width", "k.height")
+INDEX_SCHEMA = ("canvas_id bigint, file_name string, save_id bigint, ts timestamp_ntz, "
+                "file_size bigint, width int, height int, batch bigint")
 
 
 def autosave_handler(spark: SparkSession, base: str):
-    store = f"{base}/store"
-
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        if changed.isEmpty():
+    index = f"{base}/index"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        newer = S.latest(batch)
+        previous = latest_version(spark, index, batch_id)
+        held = spark.createDataFrame([], INDEX_SCHEMA) if previous is None \
+            else spark.read.schema(INDEX_SCHEMA).parquet(previous)
+        last = held.select("canvas_id", F.struct("ts", "save_id").alias("last"))
+        newer = newer.join(last, "canvas_id", "left") \
+            .where(F.col("last").isNull() | (F.struct("ts", "save_id") > F.col("last"))).drop("last")
+        files = f"{base}/store/v={batch_id}"
+        newer.write.mode("overwrite").parquet(files)
+        stored = spark.read.schema(newer.schema).parquet(files)
+        if stored.isEmpty():
             return
-        previous = latest_version(spark, store, batch_id)
-        current = changed
-        if previous is not None:
-            kept = spark.read.schema(STORE_SCHEMA).parquet(previous)
-            current = kept.join(changed.select("canvas_id"), "canvas_id", "left_anti") \
-                .unionByName(changed)
-        current.write.mode("overwrite").parquet(f"{store}/v={batch_id}")
-        S.sidecar_json(S.catalog(changed)).write.mode("overwrite") \
-            .parquet(f"{base}/sidecars/v={batch_id}")
+        S.sidecar_json(S.catalog(stored)).write.mode("overwrite").parquet(f"{base}/sidecars/v={batch_id}")
+        # The index comes last: until it is there, the batch has not happened.
+        held.join(stored.select("canvas_id"), "canvas_id", "left_anti") \
+            .unionByName(stored.drop("content").withColumn("batch", F.lit(batch_id).cast("bigint"))) \
+            .write.mode("overwrite").parquet(f"{index}/v={batch_id}")
     return handle
 
 
@@ -64,19 +58,17 @@ def autosave(spark: SparkSession, source_folder: str, folder: str,
     trigger = trigger or {"processingTime": config.AUTOSAVE_INTERVAL}
     base = folder.rstrip("/")
     stream = read_stream(spark, source_folder, "canvas_saves", max_files_per_trigger)
-    query = start(newest_autosaves(stream).select(*STORE_SCHEMA_COLUMNS),
-                  autosave_handler(spark, base), f"{base}/_checkpoint", trigger,
-                  name="autosave", output_mode="update", persist=False)
-    return query
+    return start(stream, autosave_handler(spark, base), f"{base}/_checkpoint", trigger,
+                 name="autosave", persist=False)
 
 
 def stored_autosaves(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest stored version of the autosave table, with sidecar dimensions."""
-    path = latest_version(spark, f"{folder.rstrip('/')}/store", 1 << 62)
+    """The autosave held for each canvas, with sidecar dimensions."""
+    path = latest_version(spark, f"{folder.rstrip('/')}/index", 1 << 62)
     if path is None:
-        store = spark.createDataFrame([], STORE_SCHEMA)
+        store = spark.createDataFrame([], INDEX_SCHEMA)
     else:
-        store = spark.read.schema(STORE_SCHEMA).parquet(path)
+        store = spark.read.schema(INDEX_SCHEMA).parquet(path)
     return store.select(
         "canvas_id", "save_id", "ts", "file_size",
         F.coalesce("width", F.lit(config.DEFAULT_WIDTH)).cast("int").alias("width"),

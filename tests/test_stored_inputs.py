@@ -9,7 +9,7 @@ import pytest
 
 from officeflow.operators import rates as RT
 from officeflow.operators import snapshots as S
-from officeflow.plans import conversion, snapshots
+from officeflow.plans import conversion, rates, snapshots
 from officeflow.sources import tables
 from officeflow.streaming import autosave, conversions, intake
 from officeflow.streaming import rates as stream_rates
@@ -83,3 +83,13 @@ def test_snapshot_jobs_store_what_they_return(spark, small, scratch):
     plan = snapshots.snapshot_catalog(spark, small, os.path.join(scratch, "plan")) \
         ._jdf.queryExecution().executedPlan().toString()
     assert all("content" not in line for line in plan.splitlines() if "HashAggregate" in line)
+
+
+def test_rejected_texts_can_be_read_back(spark, small, scratch):
+    for job, table, key, text, flag in (
+            (rates.rate_feed_ingest, "rate_feed", "fetch_id", "payload", "valid"),
+            (rates.rate_cache_read, "json_files", "file_id", "body", "accepted")):
+        rejected = {r[key] for r in job(spark, small, f"{scratch}/{table}").where(f"not {flag}").collect()}
+        raw = {r[key]: r[text] for r in tables.read_table(spark, small, table).collect()}
+        kept = {r[key]: r[text] for r in spark.read.parquet(f"{scratch}/{table}").collect()}
+        assert rejected and kept == {k: raw[k] for k in rejected}

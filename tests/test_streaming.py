@@ -81,10 +81,27 @@ def test_stream_autosave_equals_latest(spark, medium, folders):
     restore(staging, src, later)
     autosave.run_until_done(autosave.autosave(spark, src, out, once, max_files_per_trigger=1))
     got = autosave.stored_autosaves(spark, out)
-    latest = S.catalog(S.latest(tables.read_distinct(spark, medium, "canvas_saves")))
-    expected = latest.selectExpr("canvas_id", "created_at AS ts", "file_size", "width", "height")
-    got_cmp = got.select("canvas_id", "ts", "file_size", "width", "height")
-    assert differences(got_cmp.toPandas(), expected.toPandas()) == []
+    latest = S.latest(tables.read_distinct(spark, medium, "canvas_saves"))
+    expected = S.catalog(latest).join(latest.select("canvas_id", "save_id"), "canvas_id") \
+        .selectExpr("canvas_id", "save_id", "created_at AS ts", "file_size", "width", "height")
+    assert differences(got.toPandas(), expected.toPandas()) == []
+
+
+def test_autosave_stores_only_changed_canvases(spark, folders):
+    src, _, out = folders
+    rows = [[(1, 1, 10, "a"), (2, 2, 10, "b")], [(3, 1, 11, "new"), (4, 2, 9, "late"), (2, 2, 10, "b")]]
+    for i, saves in enumerate(rows):
+        spark.createDataFrame([(s, c, str(m), t) for s, c, m, t in saves], "s bigint, c bigint, m string, t string") \
+            .selectExpr("s as save_id", "c as canvas_id",
+                        "cast('2024-01-01 10:' || lpad(m, 2, '0') || ':00' as timestamp_ntz) as ts",
+                        "'auto' as kind", "cast(t as binary) as content", "cast(null as int) as width",
+                        "cast(null as int) as height") \
+            .write.parquet(f"{src}/canvas_saves_{i}.parquet")
+        autosave.run_until_done(autosave.autosave(spark, src, out, {"availableNow": True}))
+    stored = spark.read.parquet(f"{out}/store/v=1").collect()
+    assert [(r["canvas_id"], bytes(r["content"])) for r in stored] == [(1, b"new")]
+    assert spark.read.parquet(f"{out}/sidecars/v=1").count() == 1
+    assert {r["canvas_id"]: r["save_id"] for r in autosave.stored_autosaves(spark, out).collect()} == {1: 3, 2: 2}
 
 
 def test_stream_intake_gives_consecutive_unique_ids(spark, medium, folders):
