@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ WORDS = 4
 BITS = 4
 #: Shingles whose bits are counted at a time.
 COUNTED = 1 << 16
+#: The bit table of dropped ids has 2 to this power slots (2 MB), however many ids there are.
+FILTER_BITS = 24
 
 
 def fingerprint(text: bytes, words: int = WORDS) -> int:
@@ -112,6 +115,25 @@ def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(tables.read(spark, folder, "documents"))
 
 
+def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is not in ``dropped``.
+
+    Texts are shuffled only where a bit table of fixed size cannot rule the id out.
+    """
+    slot = F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("bigint")), 64 - FILTER_BITS)
+    taken = np.zeros(1 << FILTER_BITS, dtype=np.uint8)
+    taken[dropped.select(slot.alias("slot")).distinct().toArrow()["slot"].to_numpy()] = 1
+    shipped = docs.sparkSession.sparkContext.broadcast(np.packbits(taken, bitorder="little"))
+
+    @F.pandas_udf("boolean")
+    def maybe_dropped(slots: pd.Series) -> pd.Series:
+        at = slots.to_numpy()
+        return pd.Series((shipped.value[at >> 3] >> (at & 7)) & 1 == 1)
+
+    return docs.where(~maybe_dropped(slot)).unionByName(
+        docs.where(maybe_dropped(slot)).join(dropped, "doc_id", "left_anti"))
+
+
 def keep_first(docs: DataFrame, words: int = WORDS, distance: int = BITS) -> DataFrame:
     """The rows of ``docs`` with the smallest ``doc_id`` of their group of near-duplicates.
 
@@ -122,7 +144,7 @@ def keep_first(docs: DataFrame, words: int = WORDS, distance: int = BITS) -> Dat
         near_duplicates(docs, words, distance).where("doc_id is not null").groupBy("doc_id")
         .agg(F.count("*").alias("versions"), F.max(F.expr("doc_id = component_id")).alias("first")),
         "first-of-groups")
-    kept = docs.join(ids.where("not first"), "doc_id", "left_anti")
+    kept = without_ids(docs, ids.where("not first"))
     repeated = ids.where("first and versions > 1")
     if repeated.isEmpty():
         return kept

@@ -96,6 +96,14 @@ def test_keep_first_handles_missing_and_repeated_ids(spark):
     assert Counter(r["doc_id"] for r in kept.collect()) == {None: 2, 5: 1, 7: 1}
 
 
+def test_dropped_ids_leave_exactly(spark, medium):
+    docs = spark.read.parquet(f"{medium}/documents.parquet")
+    groups = simhash.near_duplicates(docs).collect()
+    first = sorted(r["doc_id"] for r in groups if r["doc_id"] == r["component_id"])
+    assert len(first) < len(groups)
+    assert sorted(r["doc_id"] for r in simhash.keep_first(docs).select("doc_id").collect()) == first
+
+
 def test_word_model_and_probabilities(docs):
     marked = docs.withColumn("held_out", F.col("doc_id") % 2 == 0)
     rows = {r["doc_id"]: r for r in ppm.score(marked).collect()}
