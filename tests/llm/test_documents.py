@@ -132,6 +132,28 @@ def test_trie_probabilities_sum_to_one():
         assert (10 ** trie.score(np.array([before << 8 | b for b in range(256)], np.uint64))).sum() == pytest.approx(1)
 
 
+def test_scores_are_those_of_one_trie_of_all_training_texts(docs):
+    rows = {r["doc_id"]: r["score"] for r in ppm.score(docs.withColumn("held_out", F.col("doc_id") % 2 == 0)).collect()}
+
+    def keys(texts):
+        return [ppm.contexts(np.frombuffer(ppm.END * ppm.ORDER + b" ".join(words) + ppm.END, np.uint8), 0,
+                             len(b" ".join(words)) + 1) for words in texts]
+
+    texts = {d["doc_id"]: (d["text"] or "").encode().lower().split() for d in docs.collect()}
+    seen = np.concatenate(keys(t for d, t in texts.items() if d % 2))
+    trie = ppm.Trie(*ppm.nodes(seen, np.ones(len(seen)), range(ppm.ORDER + 1)))
+    for doc, one in zip(texts, keys(texts.values()), strict=True):
+        assert rows[doc] == pytest.approx(trie.score(one).sum(), rel=1e-5)
+
+
+def test_rare_contexts_of_a_large_corpus_predict(spark):
+    phrase = "jovial wizards"
+    rows = spark.range(60).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 36, F.repeat(F.lit("a"), 1_000_000))
+                                  .otherwise(phrase).alias("text"), (F.col("id") == 59).alias("held_out"))
+    score = ppm.score(rows).where("held_out").first()["score"]
+    assert score > -1.5  # each byte all but certain, the first apart
+
+
 def test_items_are_found_by_exact_containment(spark):
     texts = made_up(80, 3)
     items = [" ".join(t.split()[:40]) for t in made_up(200, 7) if len(t.split()) >= 5][:20]
