@@ -1,9 +1,11 @@
 """Packing documents into training sequences of a fixed length.
 
-Each task cuts its documents into pieces and packs them best-fit: the longest
-piece first, into the fullest sequence that still holds it.  Nearly full
-sequences are done.  The others, few for each task, are merged up a tree: each
-round packs the open sequences of several tasks as items, best-fit again.
+Documents are cut into pieces, which are stored.  Their lengths alone are then dealt
+evenly to tasks, whatever the order of the documents, and each task packs all of
+its lengths best-fit: the longest piece first, into the fullest sequence that still
+holds it.  Nearly full sequences are done.  The emptiest of the others, few for each
+task, are merged up a tree: each round packs the open sequences of several tasks as
+items, best-fit again.
 
 A document is its ids and an end id.  Only documents longer than a sequence are
 cut, into full sequences and a first piece with the rest.  NULL text counts as
@@ -27,8 +29,6 @@ from pyspark.sql import functions as F
 from officeflow.llm import tables, tokens
 
 LENGTH = 2048
-#: Ids that a task packs at a time.
-CHUNK_IDS = 1 << 23
 #: A sequence with at most this share of free places is done.
 FREE = 0.005
 #: Tasks whose open sequences meet in a round, and open sequences that each brings.
@@ -36,8 +36,8 @@ FREE = 0.005
 #: has no use for more than ``FAN_IN`` hosts of each task; the emptiest go up.
 FAN_IN = 32
 
-PIECES = ("doc_id bigint, piece int, start bigint, length bigint, ids binary, ids_crc32 bigint, "
-          "sequence_id bigint, offset bigint, open boolean")
+PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary, ids_crc32 bigint, key bigint"
+PLACES = "key bigint, length bigint, sequence_id bigint, offset bigint, open boolean"
 
 
 def best_fit(lengths: list[int], size: int) -> list[int]:
@@ -69,45 +69,14 @@ def pack(docs: DataFrame, end_id: int, length: int = LENGTH, tokenizer: str | No
     """
     shipped = tokens.ship(docs.sparkSession, tokenizer)
 
-    def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokens.encoder(shipped.value)
-        next_id = TaskContext.get().partitionId() << 33
-
-        def packed(pieces: list[tuple], last: bool) -> tuple[list[tuple], list[tuple]]:
-            """Rows of the sequences that are done, and the pieces of the others."""
-            nonlocal next_id
-            bins: dict[int, list[tuple]] = {}
-            for piece, n in zip(pieces, best_fit([p[3] for p in pieces], length), strict=True):
-                bins.setdefault(n, []).append(piece)
-            room = {n: length - sum(p[3] for p in ps) for n, ps in bins.items()}
-            emptiest = set(sorted((n for n in bins if room[n] > FREE * length),
-                                  key=room.__getitem__, reverse=True)[:FAN_IN])
-            rows, rest = [], []
-            for n, ps in bins.items():
-                if n in emptiest and not last:
-                    rest += ps
-                    continue
-                offset = 0
-                for p in ps:
-                    rows.append((*p, next_id, offset, n in emptiest))
-                    offset += p[3]
-                next_id += 1
-            return rows, rest
-
-        def frames(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(),
-                     pa.int64(), pa.int64(), pa.bool_())
-            names = [x.split()[0] for x in PIECES.split(", ")]
-            for lo in range(0, len(rows), 5000):
-                columns = zip(*rows[lo:lo + 5000], strict=True)
-                yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-                                      names)
-
-        pieces: list[tuple] = []
-        held, end = 0, np.array([end_id], dtype="<u4")
+        key, end = TaskContext.get().partitionId() << 33, np.array([end_id], dtype="<u4")
+        kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64())
+        names = [x.split()[0] for x in PIECES.split(", ")]
         for batch in batches:
             for lo in range(0, len(batch), 1000):
-                part = batch.slice(lo, 1000)
+                part, pieces = batch.slice(lo, 1000), []
                 for doc, ids in zip(part["doc_id"].to_pylist(),
                                     encoder.encode(part["text"].to_pylist()), strict=True):
                     ids = np.concatenate([ids, end])
@@ -116,22 +85,42 @@ def pack(docs: DataFrame, end_id: int, length: int = LENGTH, tokenizer: str | No
                         start = 0 if i == 0 else stop - length
                         raw = ids[start:stop].tobytes()
                         pieces.append((doc, i, start, stop - start, raw if keep_ids else None,
-                                       zlib.crc32(raw)))
-                    held += len(ids)
-                if held >= CHUNK_IDS:
-                    rows, pieces = packed(pieces, last=False)
-                    held = sum(p[3] for p in pieces)
-                    yield from frames(rows)
-        yield from frames(packed(pieces, last=True)[0])
-
-    placed = tables.stored(docs.select(F.col("doc_id").cast("bigint"), "text")
-                           .mapInArrow(pack_task, PIECES), "packed-pieces")
+                                       zlib.crc32(raw), key))
+                        key += 1
+                for at in range(0, len(pieces), 5000):
+                    columns = zip(*pieces[at:at + 5000], strict=True)
+                    yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
+                                          names)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [(b["key"].to_numpy(), b["length"].to_numpy()) for b in batches if len(b)]
+        if not parts:
+            return
+        key, size = (np.concatenate(x) for x in zip(*parts, strict=True))
+        number = np.array(best_fit(size.tolist(), length))
+        order = np.argsort(number, kind="stable")
+        key, size, number = key[order], size[order], number[order]
+        filled = np.bincount(number, size).astype(np.int64)
+        offset = np.cumsum(size) - size - (np.cumsum(filled) - filled)[number]
+        emptiest = np.argsort(filled, kind="stable")[:FAN_IN]
+        is_open = np.zeros(len(filled), dtype=bool)
+        is_open[emptiest] = length - filled[emptiest] > FREE * length
+        table = pa.table([key, size, number + (TaskContext.get().partitionId() << 33), offset,
+                          is_open[number]], [x.split()[0] for x in PLACES.split(", ")])
+        yield from table.to_batches(max_chunksize=100_000)
+
+    pieces = tables.stored(docs.select(F.col("doc_id").cast("bigint"), "text")
+                           .mapInArrow(cut, PIECES), "pieces")
+    placed = tables.stored(pieces.select("key", "length").repartition("key")
+                           .mapInArrow(place, PLACES), "placed-pieces")
     moves = merge_open(placed.where("open").groupBy("sequence_id")
                        .agg(F.sum("length").alias("filled")), length)
     moved = (placed.where("open").join(moves, "sequence_id", "left")
              .withColumn("offset", F.col("offset") + F.coalesce("shift", F.lit(0)))
              .withColumn("sequence_id", F.coalesce("host", "sequence_id")))
-    return placed.where("not open").unionByName(moved.select(placed.columns)).drop("open")
+    places = placed.where("not open").unionByName(moved.select(placed.columns)).drop("length", "open")
+    # Only the places are held in memory; the pieces need no sorting.
+    return pieces.join(places.hint("shuffle_hash"), "key").drop("key")
 
 
 def merge_open(bins: DataFrame, length: int) -> DataFrame:

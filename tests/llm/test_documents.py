@@ -76,6 +76,14 @@ def test_packing_is_gapless_and_tight(docs, plain_ids):
     assert len(held) <= 1.05 * together
 
 
+def test_packing_is_tight_when_lengths_come_in_clusters(spark):
+    long, short = (spark.range(400, numPartitions=1).select(F.col("id").alias("doc_id"), F.repeat(F.lit(" x"), n).alias("text"))
+                   for n in (149, 89))
+    rows = packing.pack(long.union(short), end_id=0, length=256).collect()
+    together = max(packing.best_fit([r["length"] for r in rows], 256)) + 1
+    assert len(rows) == 800 and len({r["sequence_id"] for r in rows}) <= 1.05 * together
+
+
 def test_near_duplicates_equal_brute_force(docs):
     got = {r["doc_id"]: r for r in simhash.near_duplicates(docs, distance=12).collect()}
     prints = {r["doc_id"]: simhash.fingerprint((r["text"] or "").encode()) for r in docs.collect()}
