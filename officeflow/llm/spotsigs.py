@@ -11,14 +11,13 @@ words have fingerprints too.  A text of common words alone has one signature, of
 all its words.  NULL texts, and texts without words, have the empty set; two empty
 sets are alike (1), an empty and another are not (0).
 
-Sets are compared by classes of length: sets whose lengths alone rule out the
-wanted overlap count as unlike without a look at their members.  All of it runs
-as built-in functions.
+``likeness`` compares given sets, and ``similar_pairs`` finds all pairs of documents
+that are alike enough.  All of it runs as built-in functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Common words of English, German, French and Spanish.
@@ -31,8 +30,6 @@ COMMON = tuple(dict.fromkeys(
     "que qui sa se ses son sont sur un une vous "
     "al como con de del el ella en entre era es esta este la las lo los más no o para pero por que se sin "
     "sobre su sus un una y ya".split()))
-#: Below this overlap, two sets count as unlike if their lengths show it.
-MINIMUM = 0.1
 
 
 def _with(value: Column, use) -> Column:
@@ -73,15 +70,35 @@ def fingerprint(found: Column) -> Column:
     return F.array_join(F.transform(found, lambda s: F.lower(F.lpad(F.hex(s), 8, "0"))), "")
 
 
-def length_class(found: Column, minimum: float = MINIMUM) -> Column:
-    """Sets with an overlap of ``minimum`` or more are in the same class or in neighbouring ones."""
-    return F.floor(F.log(F.greatest(F.size(found), F.lit(1))) / F.log(F.lit(1 / minimum)))
-
-
-def likeness(a: Column, b: Column, minimum: float = MINIMUM) -> Column:
-    """The Jaccard overlap of two sets, or 0 where their lengths keep it under ``minimum``."""
-    shorter, longer = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
-    apart = F.abs(length_class(a, minimum) - length_class(b, minimum)) > 1
+def likeness(a: Column, b: Column) -> Column:
+    """The Jaccard overlap of two sets."""
     shared = F.size(F.array_intersect(a, b))
-    return (F.when(longer == 0, 1.0).when(apart | (shorter < longer * minimum), 0.0)
-            .otherwise(shared / (shorter + longer - shared)))
+    both = F.size(a) + F.size(b)
+    return F.when(both == 0, 1.0).otherwise(shared / (both - shared))
+
+
+def similar_pairs(sets: DataFrame, minimum: float = 0.5) -> DataFrame:
+    """All pairs (``a`` < ``b``) of ``sets`` (unique ``doc_id``, ``found``) with a ``likeness`` of ``minimum``.
+
+    ``minimum`` is above 0.  Sets that are alike enough share one of their rarest signatures,
+    and their lengths are in the same class or in neighbouring ones, so only such sets meet.
+    Empty sets make no pairs.
+    """
+    # The small amounts keep rounding from parting sets that are just alike enough.
+    length_class = F.floor(F.log("n") / (F.log(F.lit(1 / minimum)) + 1e-9))
+    each = sets.select("doc_id", F.size("found").alias("n"), F.explode("found").alias("signature"))
+    uses = each.groupBy("signature").agg(F.count("*").alias("uses"))
+    rarest = (each.join(uses, "signature").groupBy("doc_id", "n")
+              .agg(F.array_sort(F.collect_list(F.struct("uses", "signature"))).alias("all"))
+              .select("doc_id", "n", length_class.alias("class"), F.inline(F.slice(
+                  "all", F.lit(1), (F.col("n") - F.ceil(F.col("n") * minimum - 1e-9) + 1).cast("int"))))
+              .where("uses > 1"))
+    left = rarest.select(F.col("doc_id").alias("a"), F.col("n").alias("n_a"), "signature", "class")
+    right = rarest.select(F.col("doc_id").alias("b"), F.col("n").alias("n_b"), "signature", F.explode(
+        F.array(*[F.col("class") + i for i in (-1, 0, 1)])).alias("class"))
+    fits = F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * minimum - 1e-9
+    pairs = left.join(right, ["signature", "class"]).where((F.col("a") < F.col("b")) & fits).select("a", "b").distinct()
+    return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("found").alias("found_a")), "a")
+            .join(sets.select(F.col("doc_id").alias("b"), F.col("found").alias("found_b")), "b")
+            .select("a", "b", likeness(F.col("found_a"), F.col("found_b")).alias("likeness"))
+            .where(F.col("likeness") >= minimum))

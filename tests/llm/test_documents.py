@@ -202,7 +202,18 @@ def test_signatures(spark, docs):
     assert all(bool(r["print"]) == bool(re.search(r"[^\W_]", r["text"] or "")) for r in rows)
     pair = spark.createDataFrame([(list(range(0, 80)), list(range(20, 100))), ([], []), ([1], []), ([1], list(range(50)))],
                                  "a array<bigint>, b array<bigint>")
-    assert [r[0] for r in pair.select(spotsigs.likeness(F.col("a"), F.col("b"))).collect()] == [0.6, 1.0, 0.0, 0.0]
+    assert [r[0] for r in pair.select(spotsigs.likeness(F.col("a"), F.col("b"))).collect()] == [0.6, 1.0, 0.0, 0.02]
+
+
+def test_similar_pairs_equal_brute_force(spark):
+    pick = random.Random(5)
+    sets = [pick.sample(range(40), pick.randint(0, 12)) for _ in range(120)]
+    sets += [list(range(100, 110)), list(range(100, 107)), list(range(100, 105))]
+    frame = spark.createDataFrame(list(enumerate(sets)), "doc_id bigint, found array<bigint>")
+    for minimum in (0.3, 0.5, 0.7):
+        want = {(a, b): len({*x} & {*y}) / len({*x} | {*y}) for b, y in enumerate(sets) for a, x in enumerate(sets[:b])
+                if x and y and len({*x} & {*y}) / len({*x} | {*y}) >= minimum}
+        assert want and {(r["a"], r["b"]): r["likeness"] for r in spotsigs.similar_pairs(frame, minimum).collect()} == want
 
 
 def test_empty_tables(docs, scratch, spark):
