@@ -341,10 +341,15 @@ def sort_stretches(stretches: DataFrame, buckets: int) -> DataFrame:
         order = np.argsort(np.argsort(source, kind="stable"), kind="stable")
         befores = [b for part in befores for b in part]
         found = repeated_strings(shared, sizes, [befores[i] for i in order])
+        names = np.concatenate(names, axis=1)[:, order]
+        # Several runs may hold the same stretch: one of them reports it.
+        reported = np.zeros(len(found), dtype=bool)
+        reported[np.unique(names[1], return_index=True)[1]] = True
+        found &= reported[:, None]
         edges = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
         rows, nearest = np.nonzero(edges == 1)
         farthest = np.nonzero(edges == -1)[1] - 1
-        anchor, stretch = np.concatenate(names, axis=1)[:, order[rows]]
+        anchor, stretch = names[:, rows]
         return pa.table([anchor, stretch, nearest.astype(np.int32), farthest.astype(np.int32)],
                         [c.split()[0] for c in FOUND.split(", ")])
 

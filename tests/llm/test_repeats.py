@@ -81,3 +81,13 @@ def test_loser_tree_sorts_and_tells_shared_lengths():
     merged = [next(left[run]) for run, _, _ in got]
     assert merged == sorted(sum(runs, []))
     assert [n for _, _, n in got] == [0, *[repeats.common_prefix(a, b, 0) for a, b in zip(merged, merged[1:])]]
+
+
+def test_each_repeated_stretch_is_reported_once(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "RUN", 3)
+    after = ["a" * 200, "a" * 150 + "b" * 50, "a" * 200]
+    rows = [(1, i % 3, b"x" * 100, after[i % 3].encode()) for i in range(30)]
+    rows = [(a, s, b, e) for a, s, b, e in rows if s < 2]
+    got = repeats.sort_stretches(spark.createDataFrame(
+        rows, "anchor bigint, stretch bigint, before binary, after binary").repartition(4), 1).collect()
+    assert sorted(map(tuple, got)) == [(1, 0, 0, 100), (1, 1, 0, 100)]
