@@ -1,13 +1,14 @@
 """Register writes: bootstrap, submission validation, id assignment and removals.
 
-The register is Parquet, which has no identity column and no in-place delete.
-So a register lives in a folder that every writer shares: ``data`` (the rows, each
-writer's in a folder of its own), ``last_id`` (the ids given to each writer; only
-ever appended to) and ``handled`` (submissions whose rows an earlier version held).
-New rows take ids after the largest one given out, which is recorded before the
-rows are written, so a failure can leave a gap but never a repeated id.  Deletes
-write the remaining rows as a new version that takes the last id along, so deleted
-ids are never issued again.
+The register is Parquet, which has no identity column and no in-place delete.  So a
+register is a folder with a ledger of writes (``officeflow.sources.ledger``) that batch
+intake, streaming intake and removals extend at the same time.  An entry reserves ids
+after the largest one ever given out, adds a folder of rows, or removes ids.
+
+A writer leaves out the submissions that others have handled, and looks again if one of
+them got in first, so no submission is added twice.  Ids are reserved before rows are
+written: a failure can leave a gap but never a repeated id, and ids of removed rows are
+not issued again.  A writer that starts again under its name finds its own entries.
 """
 
 from __future__ import annotations
@@ -24,74 +25,83 @@ from officeflow.functions.numbers import with_amount
 from officeflow.functions.ordering import number_rows
 from officeflow.functions.text import strip_ws
 from officeflow.operators.register import STAFF_COLUMNS
-from officeflow.sources import tables
-from officeflow.sources.storage import path_has_data
+from officeflow.sources import ledger, tables
 
 FORM_FIELDS = ("name", "position", "department", "salary", "hire_date")
 
 
 # ---------------------------------------------------------------- register store
 
-def data_path(register: str) -> str:
-    return f"{register.rstrip('/')}/data"
+REGISTER_ROWS = T.StructType([*tables.STAFF.fields, T.StructField("submission_id", T.LongType()),
+                              T.StructField("submitted_at", T.TimestampNTZType())])
 
 
-def handled_path(register: str) -> str:
-    return f"{register.rstrip('/')}/handled"
+def ledger_path(register: str) -> str:
+    return f"{register.rstrip('/')}/ledger"
 
 
-def last_id_path(register: str) -> str:
-    return f"{register.rstrip('/')}/last_id"
+def writes(spark: SparkSession, register: str) -> list[dict]:
+    """What was written to the register so far, with the rows each write added or removed."""
+    return ledger.entries(spark, ledger_path(register))
 
 
-REGISTER_ROWS = T.StructType([*tables.STAFF.fields, T.StructField("submission_id", T.LongType())])
+def _fresh(register: str, kind: str, writer: str) -> str:
+    return f"{register.rstrip('/')}/{kind}/{writer}-{uuid.uuid4().hex[:12]}"
+
+
+def _read(spark: SparkSession, folders: list[str | None], schema: str | T.StructType) -> DataFrame:
+    found = [f for f in folders if f]
+    return spark.read.schema(schema).parquet(*found) if found else spark.createDataFrame([], schema)
+
+
+def rows_of(spark: SparkSession, held: list[dict]) -> DataFrame:
+    """The rows that a list of writes leaves."""
+    rows = _read(spark, [e["folder"] for e in held if e["action"] == "rows"], REGISTER_ROWS)
+    removed = [e["folder"] for e in held if e["action"] == "removal"]
+    return rows.join(_read(spark, removed, "id bigint"), "id", "left_anti") if removed else rows
 
 
 def register_rows(spark: SparkSession, register: str) -> DataFrame:
     """The register with the submission that each row came from, if any."""
-    if not path_has_data(spark, data_path(register)):
-        return spark.createDataFrame([], REGISTER_ROWS)
-    return spark.read.schema(REGISTER_ROWS).parquet(data_path(register)) \
-        .select(*REGISTER_ROWS.names)
+    return rows_of(spark, writes(spark, register))
 
 
 def read_register(spark: SparkSession, register: str) -> DataFrame:
     return register_rows(spark, register).select(*STAFF_COLUMNS)
 
 
-def add_rows(rows: DataFrame, register: str, writer: str) -> None:
-    """Write a writer's rows; writing them again replaces them."""
-    submission = F.col("submission_id") if "submission_id" in rows.columns else F.lit(None).cast("bigint")
-    rows.select(*STAFF_COLUMNS, submission.alias("submission_id")) \
-        .write.mode("overwrite").parquet(f"{data_path(register)}/writer={writer}")
+def write_rows(rows: DataFrame, folder: str) -> None:
+    """Write rows with all columns of a register; those they lack are NULL."""
+    rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                  for f in REGISTER_ROWS]).write.parquet(folder)
 
 
-def read_last_id(spark: SparkSession, register: str) -> int | None:
-    """The largest id ever given out, or None when the register has never recorded one."""
-    path = last_id_path(register)
-    if not path_has_data(spark, path):
-        return None
-    row = spark.read.schema("last_id bigint").parquet(path).agg(F.max("last_id")).first()
-    return None if row is None or row[0] is None else int(row[0])
+def handled_submissions(spark: SparkSession, held: list[dict]) -> DataFrame:
+    """Ids of the submissions that were added, whether or not their rows remain, or rejected."""
+    found = [e[c] for e in held if e["action"] == "rows" for c in ("folder", "handled")]
+    return _read(spark, found, "submission_id bigint").where("submission_id is not null")
+
+
+def last_id(held: list[dict]) -> int | None:
+    return max((e["last_id"] for e in held if e["last_id"] is not None), default=None)
 
 
-def write_last_id(spark: SparkSession, register: str, value: int, start: int | None = None,
-                  writer: str | None = None) -> None:
-    """Record that ``writer`` has the ids after ``start`` up to ``value``; nothing is taken back."""
-    spark.createDataFrame([(int(value), start, writer)], "last_id bigint, start bigint, writer string") \
-        .write.mode("append").parquet(last_id_path(register))
+def read_last_id(spark: SparkSession, register: str) -> int | None:
+    """The largest id ever given out, or None when the register has never recorded one."""
+    return last_id(writes(spark, register))
 
 
 def issue_ids(spark: SparkSession, register: str, count: int, writer: str) -> int:
     """Give ``count`` ids to ``writer`` and return the id before them; a writer that asks again keeps its own."""
-    if path_has_data(spark, last_id_path(register)):
-        given = spark.read.schema("last_id bigint, start bigint, writer string") \
-            .parquet(last_id_path(register)).where(F.col("writer") == writer).first()
-        if given is not None:
-            return int(given["start"])
-    start = read_last_id(spark, register) or 0
-    write_last_id(spark, register, start + count, start, writer)
-    return start
+    while True:
+        held = writes(spark, register)
+        given = ledger.find(held, "ids", writer)
+        if given is not None and given["last_id"] - given["start"] >= count:
+            return given["start"]
+        start = last_id(held) or 0
+        if ledger.record(spark, ledger_path(register), len(held), writer=writer, action="ids",
+                         start=start, last_id=start + count):
+            return start
 
 
 def largest_id(staff: DataFrame) -> int:
@@ -109,15 +119,26 @@ def bootstrap(spark: SparkSession, register: str, source: DataFrame | None = Non
               seed=config.SEED_EMPLOYEES) -> DataFrame:
     """Make sure the register exists with its schema and holds rows.
 
-    A register without rows takes those of ``source``, an existing table that may be
-    None or empty, or else the seed with ids ``1..n``.  A register with rows stays as
-    it is.
+    A new register takes the rows of ``source``, an existing table that may be None or
+    empty, or else the seed with ids ``1..n``.  One whose rows were all removed is seeded
+    again under new ids.  A register with rows stays as it is.
     """
-    if register_rows(spark, register).isEmpty():
+    held = writes(spark, register)
+    if not held:
         adopted = source is not None and not source.isEmpty()
         rows = source if adopted else seed_frame(spark, seed)
-        write_last_id(spark, register, largest_id(rows))
-        add_rows(rows, register, "first")
+        folder = _fresh(register, "data", "first")
+        write_rows(rows, folder)
+        ledger.record(spark, ledger_path(register), 0, writer="first", action="rows", folder=folder,
+                      last_id=largest_id(rows), rows=rows.count())
+    elif seed and rows_of(spark, held).isEmpty():
+        writer = f"seed-{len(held)}"
+        start = issue_ids(spark, register, len(seed), writer)
+        folder = _fresh(register, "data", writer)
+        write_rows(seed_frame(spark, seed).withColumn("id", F.col("id") + start), folder)
+        while ledger.find(held := writes(spark, register), "rows", writer) is None:
+            ledger.record(spark, ledger_path(register), len(held), writer=writer, action="rows", folder=folder,
+                          rows=len(seed))
     return read_register(spark, register)
 
 
@@ -151,7 +172,7 @@ def number_accepted(checked: DataFrame, last_id: int) -> DataFrame:
     accepted = checked.where("accepted")
     numbered = number_rows(accepted, [F.col("submitted_at").asc(), F.col("submission_id").asc()],
                            "id", start=last_id + 1)
-    return numbered.select("id", "submission_id", "name", "position", "department",
+    return numbered.select("id", "submission_id", "submitted_at", "name", "position", "department",
                            "salary", "hire_date")
 
 
@@ -163,32 +184,52 @@ def quarantine_rows(forms: DataFrame, checked: DataFrame) -> DataFrame:
 
 def append_submissions(spark: SparkSession, forms: DataFrame, register: str, writer: str,
                        quarantine: str) -> int:
-    """Validate submissions, number and append the accepted, quarantine the rest; return the rows written."""
-    checked = validate_submissions(forms)
-    quarantine_rows(forms, checked).write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}/writer={writer}")
-    numbered = number_accepted(checked, 0)
-    written = numbered.count()
-    if written:
-        start = issue_ids(spark, register, written, writer)
-        add_rows(numbered.withColumn("id", F.col("id") + F.lit(start)), register, writer)
-    return written
+    """Add the valid submissions that nobody handled yet, quarantine the others; return the rows added.
+
+    ``forms`` may hold copies.  If another writer gets in first, what it handled is left
+    out and the rest written anew, under the ids reserved already.
+    """
+    rejected = f"{quarantine.rstrip('/')}/writer={writer}"
+    bounds = forms.agg(F.min("submission_id"), F.max("submission_id")).first()
+    if bounds[0] is None:
+        return 0
+    written = None
+    while True:
+        held = writes(spark, register)
+        mine = ledger.find(held, "rows", writer)
+        if mine is not None:
+            return mine["rows"]
+        others = [e for e in held if e["action"] == "rows"]
+        if written is not None and written[0] == len(others):
+            _, folder, count = written
+            if ledger.record(spark, ledger_path(register), len(held), writer=writer, action="rows",
+                             folder=folder, handled=rejected, rows=count):
+                return count
+            continue
+        # Parquet skips the stored ids outside of the range that arrived.
+        known = handled_submissions(spark, others).where(F.col("submission_id").between(*bounds))
+        new = forms.dropDuplicates(["submission_id"]).join(known, "submission_id", "left_anti")
+        checked = validate_submissions(new)
+        quarantine_rows(new, checked).write.mode("overwrite").parquet(rejected)
+        numbered = number_accepted(checked, 0)
+        count, folder = numbered.count(), None
+        if count:
+            start = issue_ids(spark, register, count, writer)
+            folder = _fresh(register, "data", writer)
+            write_rows(numbered.withColumn("id", F.col("id") + F.lit(start)), folder)
+        written = len(others), folder, count
 
 
 def intake(spark: SparkSession, forms: DataFrame, register: str, base: DataFrame | None,
-           quarantine: str) -> DataFrame:
+           quarantine: str, writer: str | None = None) -> DataFrame:
     """Append new submissions to the register and return the rows that came from submissions.
 
-    A register without rows first takes those of ``base``.  Submissions that already
-    are in the register, or were before they were removed, are not appended again.
+    A register that never held rows first takes those of ``base``.  Submissions that
+    already are in the register, or were before they were removed, are not appended again.
     """
     if base is not None:
         bootstrap(spark, register, base, seed=())
-    known = register_rows(spark, register).select("submission_id").where("submission_id is not null")
-    if path_has_data(spark, handled_path(register)):
-        known = known.unionByName(spark.read.schema("submission_id bigint").parquet(handled_path(register)))
-    written = append_submissions(spark, forms.join(known, "submission_id", "left_anti"), register,
-                                 f"intake-{uuid.uuid4().hex[:12]}", quarantine)
-    write_report(spark, register, "intake", written)
+    append_submissions(spark, forms, register, writer or f"intake-{uuid.uuid4().hex[:12]}", quarantine)
     return submitted_rows(spark, register)
 
 
@@ -197,12 +238,6 @@ def submitted_rows(spark: SparkSession, register: str) -> DataFrame:
         "id", "submission_id", *FORM_FIELDS)
 
 
-def write_report(spark: SparkSession, register: str, action: str, rows: int) -> None:
-    """Record how many rows a register write affected, one row per run."""
-    spark.createDataFrame([(action, int(rows))], "action string, rows_affected bigint") \
-        .write.mode("append").parquet(f"{register.rstrip('/')}/reports")
-
-
 # ---------------------------------------------------------------- removals
 
 def removal_counts(staff: DataFrame, removals: DataFrame) -> DataFrame:
@@ -229,15 +264,57 @@ def apply_removals(spark: SparkSession, register: str, removals: DataFrame,
     The register itself is not changed.  The new version takes along the last id given
     out and the submissions handled, so neither comes back.
     """
-    rows = register_rows(spark, register)
+    held = writes(spark, register)
+    rows = rows_of(spark, held)
     requested = removals.select(F.col("staff_id").alias("id")).distinct()
     affected = rows.join(requested, "id", "left_semi").count()
-    write_last_id(spark, new_version, read_last_id(spark, register) or 0)
-    handled = rows.select("submission_id").where("submission_id is not null")
-    if path_has_data(spark, handled_path(register)):
-        handled = handled.unionByName(
-            spark.read.schema("submission_id bigint").parquet(handled_path(register))).distinct()
-    handled.write.mode("errorifexists").parquet(handled_path(new_version))
-    add_rows(rows.join(requested, "id", "left_anti"), new_version, "first")
-    write_report(spark, new_version, "removal", affected)
+    folder, handled = (_fresh(new_version, kind, "first") for kind in ("data", "handled"))
+    handled_submissions(spark, held).distinct().write.parquet(handled)
+    write_rows(rows.join(requested, "id", "left_anti"), folder)
+    if not ledger.record(spark, ledger_path(new_version), 0, writer="first", action="rows", folder=folder,
+                         handled=handled, last_id=last_id(held) or 0, rows=-affected):
+        raise FileExistsError(f"{new_version} already holds a register")
     return read_register(spark, new_version), affected
+
+
+def remove(spark: SparkSession, register: str, removals: DataFrame, writer: str,
+           up_to: int | None = None) -> int:
+    """Remove rows from the register itself, beside other writers; return how many.
+
+    A request removes the row that holds its ``staff_id`` at ``requested_at``; rows that came
+    with a later submission stay, also when a request is read again.  With ``up_to``,
+    requests for greater ids remove nothing.
+    """
+    held = writes(spark, register)
+    mine = ledger.find(held, "removal", writer)
+    if mine is None:
+        before = _read(spark, [e["handled"] for e in held if e["action"] == "removal"], "removal_id bigint")
+        new = removals.join(before, "removal_id", "left_anti")
+        if up_to is not None:
+            new = new.where(F.col("staff_id") <= up_to)
+        # One row for each id, however often it was requested.
+        latest = new.groupBy(F.col("staff_id").alias("id")).agg(F.max("requested_at").alias("requested_at"))
+        gone = rows_of(spark, held).join(latest, "id") \
+            .where("submitted_at is null or submitted_at <= requested_at").select("id")
+        folder, handled = (_fresh(register, kind, writer) for kind in ("removed", "requests"))
+        gone.write.parquet(folder)
+        removals.select("removal_id").write.parquet(handled)
+        count = spark.read.parquet(folder).count()
+        while (mine := ledger.find(held, "removal", writer)) is None:
+            ledger.record(spark, ledger_path(register), len(held), writer=writer, action="removal",
+                          folder=folder, handled=handled, rows=count)
+            held = writes(spark, register)
+    return mine["rows"]
+
+
+def upkeep(spark: SparkSession, forms: DataFrame, removals: DataFrame, register: str, quarantine: str) -> DataFrame:
+    """Apply submissions and removal requests to one register in order of time, and return it.
+
+    Ids follow the order of the accepted submissions, whatever is removed in between, and a
+    request finds a new row only if it came after the submission.  So both can be applied
+    to all rows at once, without a replay.  What earlier runs handled changes nothing.
+    """
+    run = uuid.uuid4().hex[:12]
+    append_submissions(spark, forms, register, f"upkeep-{run}", quarantine)
+    remove(spark, register, removals, f"upkeep-{run}")
+    return read_register(spark, register)

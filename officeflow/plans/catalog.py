@@ -36,6 +36,8 @@ JOBS = {
     "stream_staff_intake": intake.stream_staff_intake,
     "staff_removal": register.staff_removal,
     "staff_removal_counts": register.staff_removal_counts,
+    "register_upkeep": register.register_upkeep,
+    "shared_register": register.shared_register,
     "rate_feed_ingest": rates.rate_feed_ingest,
     "invert_rates": rates.invert_rates,
     "cross_rates": rates.cross_rates,

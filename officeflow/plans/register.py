@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -180,3 +181,37 @@ def staff_removal_counts(spark: SparkSession, root: str) -> DataFrame:
     staff = _staff(spark, root)
     removals = tables.read_table(spark, root, "staff_removals")
     return I.removal_counts(staff, removals)
+
+
+def register_upkeep(spark: SparkSession, root: str, register: str | None = None) -> DataFrame:
+    """Keep one register in use: apply all submissions and removal requests in order of time."""
+    register = register or new_run_folder(spark, "register")
+    I.bootstrap(spark, register, _staff(spark, root))
+    return I.upkeep(spark, tables.read_distinct(spark, root, "staff_forms"),
+                    tables.read_table(spark, root, "staff_removals"), register,
+                    f"{register.rstrip('/')}/quarantine")
+
+
+def shared_register(spark: SparkSession, root: str, register: str | None = None) -> DataFrame:
+    """Run batch intake, streaming intake and removal on one register at the same time.
+
+    Requests remove only rows that the register started with.
+    """
+    from officeflow.streaming.intake import intake_stream
+
+    register = (register or new_run_folder(spark, "register")).rstrip("/")
+    staff = _staff(spark, root)
+    I.bootstrap(spark, register, staff)
+    started_with = I.writes(spark, register)[0]["last_id"]
+    forms = tables.read_distinct(spark, root, "staff_forms")
+    removals = tables.read_table(spark, root, "staff_removals")
+    with ThreadPoolExecutor(3) as writers:
+        for done in [
+            writers.submit(I.intake, spark, forms, register, None, f"{register}/quarantine", "batch"),
+            writers.submit(intake_stream, spark, root, register, staff),
+            writers.submit(I.remove, spark, register, removals, "removals", started_with),
+        ]:
+            done.result()
+    return I.register_rows(spark, register).select(
+        F.when(F.col("submission_id").isNull(), "start").otherwise("form").alias("source"),
+        F.coalesce("submission_id", "id").alias("source_id"), *R.STAFF_COLUMNS)

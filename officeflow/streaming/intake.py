@@ -1,9 +1,8 @@
 """Streaming intake: validate, number and append submissions as they arrive.
 
-Submission ids are de-duplicated in the state store, so a copy arriving again,
-even after a restart, is not appended twice.  Each micro-batch writes to the shared
-register under its own name.  The ids given to that name are recorded before its
-rows are written, so a replayed batch gets the same ids and replaces its own rows.
+The register knows the submissions that any writer has handled, so a copy that arrives
+again, however late, is not appended twice and the stream itself keeps no state.  Each
+micro-batch writes under its own name: a replayed batch finds what it wrote.
 """
 
 from __future__ import annotations
@@ -28,8 +27,7 @@ def intake_stream(spark: SparkSession, source_folder: str, register: str, base:
     def handle(batch: DataFrame, batch_id: int) -> None:
         I.append_submissions(spark, batch, register, f"stream-{batch_id}", f"{folder}/quarantine")
 
-    stream = read_stream(spark, source_folder, "staff_forms", max_files_per_trigger) \
-        .dropDuplicates(["submission_id"])
+    stream = read_stream(spark, source_folder, "staff_forms", max_files_per_trigger)
     query = start(stream, handle, f"{folder}/_checkpoint", trigger, name="intake")
     if trigger is None:
         run_until_done(query)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from officeflow.operators import intake as I
 from officeflow.operators import register as R
+from officeflow.plans import register as PR
 from officeflow.sources import tables
 from officeflow.streaming.intake import intake_stream
 
@@ -55,3 +57,73 @@ def test_salary_history_reads_both_date_forms(spark):
             (3, "c", None, "D", 5.0, "2023-02-29"), (4, "d", None, None, 7.0, "soon")]
     got = R.salary_history(spark.createDataFrame(rows, tables.STAFF)).collect()
     assert {tuple(r) for r in got} == {("D", 2024, 2, 10.0), ("D", None, 1, 5.0), (None, None, 1, 7.0)}
+
+
+def replay(staff, forms, removals):
+    """The register after all events, applied one by one."""
+    held, last = {r["id"]: tuple(r) for r in staff}, max(r["id"] for r in staff)
+    events = [(f["submitted_at"], 0, f["submission_id"], f) for f in forms]
+    events += [(r["requested_at"], 1, r["removal_id"], r) for r in removals]
+    for _, kind, _, event in sorted(events, key=lambda e: e[:3]):
+        if kind:
+            held.pop(event["staff_id"], None)
+        elif event["accepted"]:
+            last += 1
+            held[last] = (last, *(event[c] for c in I.FORM_FIELDS))
+    return set(held.values())
+
+
+def test_upkeep_equals_replay_also_when_run_twice(spark, small, scratch):
+    staff = tables.read_table(spark, small, "staff")
+    asked = tables.read_table(spark, small, "staff_removals")
+    first = I.largest_id(staff)
+    # Made-up requests around the time of submissions, for ids that these will get.
+    times = [r[0] for r in tables.read_distinct(spark, small, "staff_forms").select("submitted_at")
+             .orderBy("submitted_at").collect()]
+    more = [(10_000 + i, times[i * 7 % len(times)], first + 1 + i % 40) for i in range(80)]
+    asked = asked.unionByName(spark.createDataFrame(more, tables.STAFF_REMOVALS))
+    forms = tables.read_distinct(spark, small, "staff_forms")
+    expected = replay(staff.collect(), I.validate_submissions(forms).collect(), asked.collect())
+    register, quarantine = os.path.join(scratch, "r"), os.path.join(scratch, "q")
+    I.bootstrap(spark, register, staff)
+    for _ in range(2):
+        got = I.upkeep(spark, forms, asked, register, quarantine).collect()
+        assert {tuple(r) for r in got} == expected and len(got) == len(expected)
+    added = [e["rows"] for e in I.writes(spark, register) if e["action"] == "rows"]
+    assert len(added) == 3 and added[2] == 0 and sum(added) > len(expected)
+
+
+def test_writers_at_the_same_time_repeat_nothing(spark, small, scratch):
+    register = os.path.join(scratch, "r")
+    got = PR.shared_register(spark, small, register).collect()
+    accepted = {r[0] for r in I.validate_submissions(tables.read_distinct(spark, small, "staff_forms"))
+                .where("accepted").select("submission_id").collect()}
+    staff = tables.read_table(spark, small, "staff")
+    removed = {r["staff_id"] for r in tables.read_table(spark, small, "staff_removals").collect()}
+    started = [r["id"] for r in staff.collect()]
+    assert sorted(r["source_id"] for r in got if r["source"] == "form") == sorted(accepted)
+    assert sorted(r["id"] for r in got if r["source"] == "start") == sorted(set(started) - removed)
+    assert len({r["id"] for r in got}) == len(got)
+    assert min(r["id"] for r in got if r["source"] == "form") > max(started)
+    rejects = [r[0] for r in spark.read.parquet(register + "/quarantine").select("submission_id").collect()]
+    assert len(rejects) == len(set(rejects)) > 0
+    again = PR.shared_register(spark, small, register).collect()
+    assert sorted(map(str, again)) == sorted(map(str, got))
+
+
+def test_interleaved_writers_never_share_an_id(spark, scratch):
+    register = os.path.join(scratch, "r")
+    I.bootstrap(spark, register)
+    with ThreadPoolExecutor(4) as pool:
+        starts = list(pool.map(lambda i: I.issue_ids(spark, register, 5, f"w{i}"), range(12)))
+    assert sorted(starts) == list(range(10, 70, 5))
+    assert I.issue_ids(spark, register, 5, "w3") == starts[3]
+
+
+def test_emptied_register_is_not_filled_with_old_rows(spark, scratch):
+    register, emptied = os.path.join(scratch, "r"), os.path.join(scratch, "e")
+    base = I.bootstrap(spark, register)
+    I.apply_removals(spark, register, removals(spark, *range(1, 11)), emptied)
+    got = I.intake(spark, forms(spark, 1, 2), emptied, base, os.path.join(scratch, "q"))
+    assert [r["id"] for r in got.collect()] == [11, 12]
+    assert I.read_register(spark, emptied).count() == 2
