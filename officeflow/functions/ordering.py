@@ -101,3 +101,15 @@ def carry_forward(df: DataFrame, order: Sequence[Column | str], value: str,
         .withColumn(out_col, F.coalesce(F.col("_ord_local"), F.col("_ord_carry")))
         .drop(BUCKET, POSITION, "_ord_local", "_ord_carry")
     )
+
+
+def with_previous(tagged: DataFrame, value: Column, out_col: str) -> DataFrame:
+    """Add ``out_col`` to rows of :func:`ordered_buckets`: ``value`` of the row before, across buckets."""
+    by_position = Window.partitionBy(BUCKET).orderBy(POSITION)
+    ends = tagged.groupBy(BUCKET).agg(F.max_by(value, F.col(POSITION)).alias("_ord_end"))
+    # One row for each bucket that holds rows.
+    earlier = ends.select(BUCKET, F.lag("_ord_end").over(Window.orderBy(BUCKET)).alias("_ord_carry"))
+    return (tagged.withColumn("_ord_local", F.lag(value).over(by_position))
+            .join(F.broadcast(earlier), BUCKET)
+            .withColumn(out_col, F.when(F.col(POSITION) == 0, F.col("_ord_carry")).otherwise(F.col("_ord_local")))
+            .drop("_ord_local", "_ord_carry"))

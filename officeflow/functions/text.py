@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -63,3 +64,27 @@ def text_or_none(col: Column | str) -> Column:
 
 def _as_col(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
+
+
+# Characters that no composition changes: up to U+02FF, and Greek and Cyrillic letters
+# without the few that NFC replaces.
+_COMPOSED = r"^[\x{0}-\x{2FF}\x{370}-\x{373}\x{375}-\x{37D}\x{37F}-\x{386}\x{388}-\x{482}\x{48A}-\x{58F}]*\z"
+
+
+def make_composer():
+    """A function for executors that puts texts in Unicode NFC, each distinct one once a batch."""
+    def compose(texts: pd.Series) -> pd.Series:
+        import unicodedata
+
+        found = {t: unicodedata.normalize("NFC", t) for t in texts.dropna().unique()}
+        return texts.map(found, na_action="ignore").astype(object).where(texts.notna(), None)
+
+    return F.pandas_udf(compose, "string")
+
+
+def one_line(col: Column | str) -> Column:
+    """Text in Unicode NFC with each run of white space as one space, and none at the ends."""
+    text = _as_col(col)
+    # Python sees only the texts that may change.
+    composed = F.coalesce(make_composer()(F.when(~text.rlike(_COMPOSED), text)), text)
+    return F.btrim(F.regexp_replace(composed, f"[{WHITE_SPACE}]+", " "))

@@ -176,6 +176,28 @@ def convert_asof(edits: DataFrame, resolved: DataFrame) -> DataFrame:
         F.coalesce(F.col("_in_effect.rate_source"), F.lit("default")).alias("rate_source"))
 
 
+def restate(converted: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Valid conversions priced without live rates, also at the first live rates that followed.
+
+    Takes rows of :func:`convert_asof`.  The same time line is read backwards: each
+    conversion takes the last live fetch met, which is the first one after it.
+    """
+    live = resolved.where(F.col("source") == "live").select(
+        F.col("fetched_at").alias("_t"), F.lit(1).alias("_kind"), F.col("fetch_id").alias("_id"),
+        F.struct("fetch_id", "usd_to_rub", "eur_to_rub").alias("_set"))
+    kept = ("request_id", "session_id", "ts", "currency", "amount", "rate_source", "usd", "eur", "rub")
+    asked = converted.where(F.col("valid") & F.col("rate_source").isin("cache", "default")).select(
+        F.col("ts").alias("_t"), F.lit(0).alias("_kind"), F.col("request_id").alias("_id"), *kept)
+    timeline = asked.unionByName(live, allowMissingColumns=True)
+    filled = carry_forward(timeline, [F.col("_t").desc(), F.col("_kind").asc(), F.col("_id").desc()],
+                           "_set", "_next").where(F.col("_kind") == 0)
+    new = priced(F.col("currency"), F.col("amount"), F.col("_next.usd_to_rub"), F.col("_next.eur_to_rub"))
+    followed = F.col("_next").isNotNull()
+    return filled.select(
+        *kept[:6], *[F.col(c).alias(f"old_{c}") for c in kept[6:]], F.col("_next.fetch_id").alias("live_fetch_id"),
+        *[F.when(followed, new[c]).alias(f"new_{c}") for c in kept[6:]])
+
+
 def display_texts(converted: DataFrame) -> DataFrame:
     """Add the grouped display texts of usd, eur and rub (NULL when not valid)."""
     return (converted.withColumn("usd_text", fixed_grouped("usd"))

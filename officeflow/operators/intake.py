@@ -125,10 +125,13 @@ def bootstrap(spark: SparkSession, register: str, source: DataFrame | None = Non
     """
     held = writes(spark, register)
     if not held:
-        adopted = source is not None and not source.isEmpty()
-        rows = source if adopted else seed_frame(spark, seed)
         folder = _fresh(register, "data", "first")
-        write_rows(rows, folder)
+        if source is not None:
+            write_rows(source, folder)
+        if source is None or _read(spark, [folder], REGISTER_ROWS).isEmpty():
+            folder = _fresh(register, "data", "first")
+            write_rows(seed_frame(spark, seed), folder)
+        rows = _read(spark, [folder], REGISTER_ROWS)
         ledger.record(spark, ledger_path(register), 0, writer="first", action="rows", folder=folder,
                       last_id=largest_id(rows), rows=rows.count())
     elif seed and rows_of(spark, held).isEmpty():

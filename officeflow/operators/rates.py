@@ -11,7 +11,7 @@ forward fill along that order, done with range buckets rather than one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from officeflow import config
@@ -187,6 +187,18 @@ def summary_line(resolved: DataFrame) -> DataFrame:
     return resolved.select("fetch_id", "source", text.alias("summary"))
 
 
+def by_day(resolved: DataFrame) -> DataFrame:
+    """The rates in effect at the end of each day from the first fetch to the last, no day missing."""
+    last = resolved.groupBy(F.to_date("fetched_at").alias("day")).agg(F.max_by(
+        F.struct("fetch_id", "source", *SET_FIELDS), F.struct("fetched_at", "fetch_id")).alias("r"))
+    days = last.agg(F.min("day").alias("first"), F.max("day").alias("last")) \
+        .select(F.explode(F.sequence("first", "last")).alias("day"))
+    # One row for each day of the calendar, however many fetches there are.
+    until = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.join(last, "day", "left").select("day", F.last("r", ignorenulls=True).over(until).alias("r")) \
+        .select("day", "r.*")
+
+
 def dimension(currencies: DataFrame, usd_to_rub: float, eur_to_rub: float) -> DataFrame:
     """Convertible currencies with their current rouble price; RUB is exactly 1.0."""
     rate = (F.when(F.col("code") == "USD", F.lit(float(usd_to_rub)))
@@ -224,6 +236,21 @@ def newest_per_path(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
                                                            for c in columns])
 
 
+def offline_rates(caches: DataFrame, usd_to_rub: float, eur_to_rub: float) -> DataFrame:
+    """What each installation shows without the rate service, as a ratio to the given current rates.
+
+    ``caches`` holds the newest cache file of each path; one that was not accepted leaves
+    the defaults.
+    """
+    d = default_set()
+    usd, eur = (F.when(F.col("accepted"), F.col(k)).otherwise(d[k]) for k in ("usd_to_rub", "eur_to_rub"))
+    return caches.select(
+        "path", "modified_at", F.when(F.col("accepted"), "cache").otherwise("default").alias("source"),
+        usd.alias("usd_to_rub"), eur.alias("eur_to_rub"),
+        F.try_divide(usd, F.lit(float(usd_to_rub))).alias("usd_ratio"),
+        F.try_divide(eur, F.lit(float(eur_to_rub))).alias("eur_ratio"))
+
+
 def feed_health(feed: DataFrame) -> DataFrame:
     """Per day of fetch time: fetches, valid responses and the kind of each failure.
 

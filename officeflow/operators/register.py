@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from officeflow import config
 from officeflow.functions.numbers import NUMBER_PATTERN, fixed_plain
 from officeflow.functions.ordering import number_rows
-from officeflow.functions.text import strip_ws, contains_term, strip_text
+from officeflow.functions.text import contains_term, one_line, strip_text, strip_ws
 
 STAFF_COLUMNS = ("id", "name", "position", "department", "salary", "hire_date")
 PICKABLE_FIELDS = ("name", "position", "department", "salary", "hire_date")
@@ -197,16 +197,41 @@ def hiring_timeline(staff: DataFrame) -> DataFrame:
             .orderBy(F.col("hire_date").asc_nulls_first()))
 
 
-def salary_history(staff: DataFrame) -> DataFrame:
-    """Headcount and mean salary per department and year of hire (NULL when the date is unreadable)."""
-    text = strip_ws(F.col("hire_date"))
-    iso = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text) \
+def iso_date_text(text: Column) -> Column:
+    """A date written YYYY-MM-DD or DD.MM.YYYY as YYYY-MM-DD, whether or not it exists; else NULL."""
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text) \
         .when(text.rlike(r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}\z"), F.concat_ws(
             "-", F.substring(text, 7, 4), F.substring(text, 4, 2), F.substring(text, 1, 2)))
+
+
+def salary_history(staff: DataFrame) -> DataFrame:
+    """Headcount and mean salary per department and year of hire (NULL when the date is unreadable)."""
+    iso = iso_date_text(strip_ws(F.col("hire_date")))
     return staff.groupBy("department", F.year(iso.try_cast("date")).alias("hire_year")).agg(
         F.count(F.lit(1)).alias("headcount"), F.avg("salary").alias("avg_salary"))
 
 
+def cleaned(staff: DataFrame) -> DataFrame:
+    """The register with one spelling for each department, one form of date and plain spacing.
+
+    Departments equal in lower case take the spelling that most of their rows have, of
+    equally common ones the first by code points.  Dates that exist are written
+    YYYY-MM-DD; other texts stay.  Fields left empty become NULL, a name ''.
+    """
+    text = {c: F.nullif(one_line(c), F.lit("")) for c in ("position", "department", "hire_date")}
+    rows = staff.select("id", F.coalesce(one_line("name"), F.lit("")).alias("name"),
+                        *[value.alias(c) for c, value in text.items()], "salary")
+    folded = F.lower("department")
+    counts = rows.where("department is not null").groupBy("department").count()
+    chosen = counts.groupBy(folded.alias("folded")).agg(
+        F.min_by("department", F.struct((-F.col("count")).alias("less"), "department")).alias("spelling"))
+    date = iso_date_text(F.col("hire_date"))
+    exists = date.try_cast("date").isNotNull() & ~date.startswith("0000")
+    return (rows.join(chosen, folded == F.col("folded"), "left")
+            .select("id", "name", "position", F.col("spelling").alias("department"), "salary",
+                    F.when(exists, date).otherwise(F.col("hire_date")).alias("hire_date")))
+
+
 def salary_in_currencies(report: DataFrame, usd_to_rub: float, eur_to_rub: float) -> DataFrame:
     """Mean salaries (roubles) also in dollars and euros at the given rouble prices."""
     return report.select(

@@ -38,6 +38,7 @@ JOBS = {
     "staff_removal_counts": register.staff_removal_counts,
     "register_upkeep": register.register_upkeep,
     "shared_register": register.shared_register,
+    "register_cleaning": register.register_cleaning,
     "rate_feed_ingest": rates.rate_feed_ingest,
     "invert_rates": rates.invert_rates,
     "cross_rates": rates.cross_rates,
@@ -50,6 +51,8 @@ JOBS = {
     "current_rate_caches": rates.current_rate_caches,
     "rate_summary": rates.rate_summary,
     "rate_dimension": rates.rate_dimension,
+    "daily_rates": rates.daily_rates,
+    "offline_rate_check": rates.offline_rate_check,
     "amount_parsing": conversion.amount_parsing,
     "amount_formatting": conversion.amount_formatting,
     "pick_source_amount": conversion.pick_source_amount,
@@ -61,6 +64,8 @@ JOBS = {
     "convert_asof": conversion.convert_asof,
     "conversion_history": conversion.conversion_history,
     "conversion_job": conversion.conversion_job,
+    "converter_visits": conversion.converter_visits,
+    "fallback_repricing": conversion.fallback_repricing,
     "stream_conversions": conversions.stream_conversions,
     "stream_history": conversions.stream_history,
     "versioned_snapshots": snapshots.versioned_snapshots,

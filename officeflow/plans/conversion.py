@@ -111,6 +111,20 @@ def conversion_job(spark: SparkSession, root: str, folder: str | None = None) ->
 
 
 
-
 def session_activity(spark: SparkSession, root: str) -> DataFrame:
     return C.session_activity(_edits(spark, root))
+
+
+def converter_visits(spark: SparkSession, root: str, pause_minutes: float = 30) -> DataFrame:
+    """Visits of each converter session, to tell apart the people who share one."""
+    r = current_rates(spark, root)
+    return H.visits(C.convert(_edits(spark, root), r["usd_to_rub"], r["eur_to_rub"]), pause_minutes)
+
+
+def fallback_repricing(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Restate conversions priced at cached or default rates, write the corrections and return them."""
+    target = folder or new_run_folder(spark, "restated-conversions")
+    resolved = _resolved(spark, root)
+    C.restate(C.convert_asof(tables.read_table(spark, root, "amount_edits"), resolved), resolved) \
+        .write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)

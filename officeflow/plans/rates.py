@@ -123,6 +123,16 @@ def read_cache(spark: SparkSession, cache_path: str) -> DataFrame:
 
 
 
-
 def rate_feed_health(spark: SparkSession, root: str) -> DataFrame:
     return R.feed_health(tables.read_distinct(spark, root, "rate_feed"))
+
+
+def daily_rates(spark: SparkSession, root: str) -> DataFrame:
+    """A calendar of the rates in effect at the end of each day."""
+    return R.by_day(R.resolve(_ingested(spark, root)))
+
+
+def offline_rate_check(spark: SparkSession, root: str) -> DataFrame:
+    """The rates that each installation would show if the rate service failed now."""
+    rates = current_rates(spark, root)
+    return R.offline_rates(current_rate_caches(spark, root), rates["usd_to_rub"], rates["eur_to_rub"])

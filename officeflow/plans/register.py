@@ -215,3 +215,9 @@ def shared_register(spark: SparkSession, root: str, register: str | None = None)
     return I.register_rows(spark, register).select(
         F.when(F.col("submission_id").isNull(), "start").otherwise("form").alias("source"),
         F.coalesce("submission_id", "id").alias("source_id"), *R.STAFF_COLUMNS)
+
+
+def register_cleaning(spark: SparkSession, root: str, new_version: str | None = None) -> DataFrame:
+    """Write the cleaned register as a new version; the source stays as it is."""
+    return I.bootstrap(spark, new_version or new_run_folder(spark, "register-version"),
+                       R.cleaned(_staff(spark, root)), seed=())

@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import random
 import re
 
+import pytest
+
 from officeflow.operators import conversion as C
 from officeflow.operators import history as H
 from officeflow.operators import rates as RT
@@ -132,3 +135,36 @@ def test_history_and_job_against_python(spark, medium, scratch):
             assert t["rub_text"] == f"{r['rub']:,.2f}".replace(",", " ")
         else:
             assert t["usd_text"] is None
+
+
+@pytest.mark.parametrize("cap", [2, 20])
+def test_session_in_pieces_equals_one_fold(spark, cap):
+    pick = random.Random(cap)
+    # A crowded session whose entries repeat a lot, one with long runs of a few entries, and small ones.
+    rows = [(1, i, f"e{int(pick.paretovariate(0.6)) % 60}") for i in range(3000)]
+    rows += [(2, i, f"e{i // 700 * 2 + i % 2}") for i in range(3000)] + [(s, i, f"{i}") for s in (3, 4) for i in range(30)]
+    pick.shuffle(rows)
+    entries = spark.createDataFrame(rows, "session_id bigint, request_id bigint, entry string")
+    got = {}
+    for r in H.session_histories(entries, ("request_id",), cap, 8, crowded=1000).orderBy("session_id", "position").collect():
+        got.setdefault(r["session_id"], []).append(r["entry"])
+    assert got == {s: H.fold_entries([e for t, _, e in sorted(rows) if t == s], cap) for s in (1, 2, 3, 4)}
+
+
+def test_visits_across_buckets(spark):
+    start, pick = dt.datetime(2024, 1, 1, 23), random.Random(1)
+    rows, expected = [], {}
+    for session in (5, 6, 7):
+        now = start
+        for i in range(400 if session == 6 else 7):
+            gap = pick.choice([0, 60, 1800, 1801, 90000]) if i else 0  # 1800 s is the longest pause within a visit
+            now += dt.timedelta(seconds=gap)
+            if not i or gap > 1800:
+                expected[session, len([k for k in expected if k[0] == session]) + 1] = [now, now, 0, 0]
+            visit = expected[max(k for k in expected if k[0] == session)]
+            visit[1:] = now, visit[2] + 1, visit[3] + i % 2
+            rows.append((session, now, i, i % 2 == 1))
+    pick.shuffle(rows)
+    got = H.visits(spark.createDataFrame(rows, "session_id bigint, ts timestamp_ntz, request_id bigint, valid boolean"),
+                   buckets=9).collect()
+    assert {(r[0], r[1]): list(r[2:]) for r in got} == expected and len(got) == len(expected)

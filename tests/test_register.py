@@ -177,3 +177,15 @@ def test_reading_a_table_with_another_schema_fails(spark, scratch):
         .coalesce(1).write.parquet(os.path.join(scratch, "staff.parquet"))
     with pytest.raises(SchemaMismatch):
         read_table(spark, scratch, "staff")
+
+
+def test_cleaning_unifies_spellings_and_changes_nothing_twice(spark):
+    rows = [(1, " И\u0306ван \t Б\u00a0", "", "Поддержка ", 1.0, "29.02.2024"), (2, "\u3000", None, "поддержка", None, "soon"),
+            (3, "A\u030a", "x", "ПОДДЕРЖКА", 2.0, "2031-02-30"), (4, "b", "x", "поддержка", 2.0, " 2024-01-02 "),
+            (5, "b", "x", "Поддержка", 2.0, "31.02.2024"), (6, "b", "x", " ", 2.0, "")]
+    once = R.cleaned(spark.createDataFrame(rows, tables.STAFF))
+    got = [tuple(r) for r in once.orderBy("id").collect()]
+    assert got == [(1, "\u0419ван Б", None, "Поддержка", 1.0, "2024-02-29"), (2, "", None, "Поддержка", None, "soon"),
+                   (3, "\u00c5", "x", "Поддержка", 2.0, "2031-02-30"), (4, "b", "x", "Поддержка", 2.0, "2024-01-02"),
+                   (5, "b", "x", "Поддержка", 2.0, "31.02.2024"), (6, "b", "x", None, 2.0, None)]
+    assert [tuple(r) for r in R.cleaned(once).orderBy("id").collect()] == got
