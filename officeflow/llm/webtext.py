@@ -12,7 +12,9 @@ other such pages.  Rows with the same ``page_id`` are separate pages.
 
 from __future__ import annotations
 
+import hashlib
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -35,30 +37,49 @@ NOISE = frozenset("ad ads advert advertisement advertising banner breadcrumb bre
                   "notice popup promo promoted related reply replies share sharing sidebar signup skip social "
                   "sponsor sponsored subscribe toolbar widget".split())
 
+#: First words of a class that tell what its element has or lacks, as ``with-sidebar`` does.
+MODIFIERS = frozenset("with without has have no not".split())
+#: Longer paths are written as a digest, so that deep nesting takes no more room.
+LONGEST_PATH = 500
+
 _WORD = re.compile(r"[a-z]+")
 _MAIN = ("article", "main")
 
 
 class Node:
-    """An element: its path, its text blocks, and the containers inside."""
+    """An element: its path, its text blocks, and what stands above it."""
 
-    __slots__ = ("tag", "path", "skipped", "start", "end", "own", "parent")
+    __slots__ = ("tag", "path", "skipped", "start", "end", "own", "parent", "main", "holder", "block", "noisy")
 
-    def __init__(self, tag: str, path: str, skipped: bool, start: int, parent: Node | None):
+    def __init__(self, tag: str, path: str, skipped: bool, start: int, parent: Node | None, depth: int,
+                 noisy: tuple | None = None):
         self.tag, self.path, self.skipped, self.start, self.parent = tag, path, skipped, start, parent
         self.end, self.own = start, 0
+        # The nearest article, the nearest container of text, and the depth of the nearest block.
+        self.main = self if tag in _MAIN else parent and parent.main
+        inline = tag in INLINE and parent is not None
+        self.holder = parent.holder if inline or tag == "p" and parent is not None else self
+        self.block = parent.block if inline else depth
+        self.noisy = noisy  # the elements above that are skipped for their class, linked by pairs
 
 
 class Page(HTMLParser):
-    """Text blocks in page order, and the containers that span them."""
+    """Text blocks in page order, and the containers that span them.
+
+    Elements in ``trusted``, counted by their start tags, are not skipped for their class.
+    """
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, trusted: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
+        self.trusted, self.seen = trusted, 0
+        # Elements whose class hides the page's main part, or an article.
+        self.hiding: dict[str, set[int]] = {tag: set() for tag in _MAIN}
         self.blocks: list[str] = []
         self.words: list[str] = []
         self.linked = 0  # characters of links in the current block
-        root = Node("", "", False, 0, None)
+        root = Node("", "", False, 0, None, 0)
         self.open, self.nodes = [root], [root]
+        self.tags: Counter[str] = Counter()
         self.feed(html)
         self.close()
         while self.open:
@@ -70,18 +91,18 @@ class Page(HTMLParser):
         linked, self.words, self.linked = self.linked, [], 0
         if text:
             self.blocks.append(text)
-            holder = next((n for n in reversed(self.open) if n.tag not in INLINE and n.tag != "p"), None)
-            if holder:
-                holder.own += max(0, len(text) - 2 * linked)
+            self.open[-1].holder.own += max(0, len(text) - 2 * linked)
 
     def _leave(self) -> None:
         node = self.open[-1]
         if node.tag not in INLINE:
             self._break()
         self.open.pop()
+        self.tags[node.tag] -= 1
         node.end = len(self.blocks)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.seen += 1
         if tag in VOID:
             if tag == "hr":
                 self._break()
@@ -91,30 +112,42 @@ class Page(HTMLParser):
         if tag not in INLINE:
             # A block element ends an open paragraph, and an item the item before it.
             ends = {"p", tag} if tag in ("li", "dt", "dd", "tr", "td", "th", "option") else {"p"}
-            for i in range(len(self.open) - 1, 0, -1):
-                if self.open[i].tag in ends:
-                    while len(self.open) > i:
-                        self._leave()
-                    break
-                if self.open[i].tag not in INLINE:
-                    break
+            last = self.open[-1].block
+            if last and self.open[last].tag in ends:
+                while len(self.open) > last:
+                    self._leave()
             self._break()
         above = self.open[-1]
         values = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden")}
-        names = _WORD.findall(" ".join(values.get(k, "") for k in ("class", "id", "role")).lower())
-        in_main = above.path and any(n.tag in _MAIN for n in self.open)
-        skipped = (above.skipped or tag in SKIPPED or "hidden" in values or tag == "header" and not in_main
-                   or tag not in ("html", "body", *_MAIN) and not NOISE.isdisjoint(names)
+        named = [_WORD.findall(name) for k in ("class", "id", "role") for name in values.get(k, "").lower().split()]
+        names = {word for words in named if words and words[0] not in MODIFIERS for word in words}
+        noisy = (tag not in ("html", "body", *_MAIN) and not NOISE.isdisjoint(names)
+                 and self.seen not in self.trusted)
+        skipped = (above.skipped or noisy or tag in SKIPPED or "hidden" in values
+                   or tag == "header" and above.main is None
                    or tag in _MAIN and not {"comment", "comments", "ad", "related"}.isdisjoint(names))
+        hidden = above.noisy
+        if noisy and (hidden or not above.skipped):
+            hidden = (self.seen, hidden)
+        elif skipped and not above.skipped:
+            hidden = None
+        if tag in _MAIN and above.main is None:
+            while hidden:
+                self.hiding[tag].add(hidden[0])
+                hidden = hidden[1]
         style = ".".join(_WORD.findall(values.get("class", "").lower()))
-        node = Node(tag, f"{above.path}/{tag}.{style}" if style else f"{above.path}/{tag}", skipped,
-                    len(self.blocks), above)
+        path = above.path
+        if len(path) > LONGEST_PATH:
+            path = "#" + hashlib.md5(path.encode()).hexdigest()
+        node = Node(tag, f"{path}/{tag}.{style}" if style else f"{path}/{tag}", skipped,
+                    len(self.blocks), above, len(self.open), hidden)
         self.open.append(node)
+        self.tags[tag] += 1
         if tag not in INLINE and tag != "p" and not skipped:
             self.nodes.append(node)
 
     def handle_endtag(self, tag: str) -> None:
-        if any(n.tag == tag for n in self.open[1:]):
+        if self.tags[tag]:
             while self.open[-1].tag != tag:
                 self._leave()
             self._leave()
@@ -122,14 +155,14 @@ class Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.open[-1].skipped:
             self.words.append(data)
-            if any(n.tag == "a" for n in self.open):
+            if self.tags["a"]:
                 self.linked += len(data)
 
     def scores(self) -> dict[str, float]:
         """The score of each path: text of its own blocks, and half of that one level down."""
         out: dict[str, float] = {}
         for node in self.nodes:
-            main = next((n for n in ancestors(node) if n.tag in _MAIN), node)
+            main = node.main or node
             for holder, part in ((main, 1.0), (main.parent, 0.5)):
                 if holder is not None and node.own:
                     out[holder.path] = out.get(holder.path, 0.0) + part * node.own
@@ -149,10 +182,11 @@ class Page(HTMLParser):
         return "\n".join(out)
 
 
-def ancestors(node: Node | None) -> Iterator[Node]:
-    while node is not None:
-        yield node
-        node = node.parent
+def read_page(html: str | None) -> Page:
+    """Parse a page; a class that would hide its main part, or all of its text, is not trusted."""
+    page = Page(html or "")
+    hiding = page.hiding["main"] or not page.blocks and page.hiding["article"]
+    return Page(html or "", frozenset(hiding)) if hiding else page
 
 
 def host_of(url: str) -> Column:
@@ -166,7 +200,7 @@ def elect_paths(pages: DataFrame) -> DataFrame:
         for batch in batches:
             votes = []
             for host, html in zip(batch["host"], batch["html"], strict=True):
-                scores = Page(html or "").scores()
+                scores = read_page(html).scores()
                 # Every page has one vote to share out, so that a long one does not outvote many.
                 votes += [(host, path, score / sum(scores.values())) for path, score in scores.items()]
             yield pd.DataFrame(votes, columns=["host", "path", "score"])
@@ -182,7 +216,7 @@ def extract(pages: DataFrame) -> DataFrame:
 
     @F.pandas_udf("string")
     def main_text(html: pd.Series, path: pd.Series) -> pd.Series:
-        return pd.Series([Page(h or "").text(p) for h, p in zip(html, path, strict=True)], dtype="object")
+        return pd.Series([read_page(h).text(p) for h, p in zip(html, path, strict=True)], dtype="object")
 
     winners = tables.stored(elect_paths(pages), "host-paths")
     return (pages.select("page_id", "url", "html", host_of("url").alias("host"))
