@@ -60,7 +60,7 @@ def detect(model: dict[str, bytes]) -> Column:
 
         def one(text: str | None) -> tuple[str, float, bool]:
             text = letters(text)
-            if not text or not names:
+            if not names or not any(map(str.isalpha, text)):  # fractions and the like are no letters
                 return UNKNOWN, 0.0, False
             sizes = compressors.sizes(f" {text} ".encode())
             best = min(range(len(names)), key=sizes.__getitem__)

@@ -62,12 +62,13 @@ def best_fit(lengths: list[int], size: int) -> list[int]:
 
 
 def pack(docs: DataFrame, end_id: int, length: int = LENGTH, tokenizer: str | None = None,
-         keep_ids: bool = True) -> DataFrame:
+         keep_ids: bool = True, specials: bool = False) -> DataFrame:
     """A row for each piece of ``docs`` (``doc_id``, ``text``): its ids and its place in a sequence.
 
     ``ids`` holds little-endian unsigned 32-bit numbers (NULL without ``keep_ids``).
+    With ``specials``, strings of special tokens get the ids of those tokens.
     """
-    shipped = tokens.ship(docs.sparkSession, tokenizer)
+    shipped = tokens.ship(docs.sparkSession, tokenizer, specials)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokens.encoder(shipped.value)
@@ -171,4 +172,4 @@ def merge_open(bins: DataFrame, length: int) -> DataFrame:
 
 def packing_job(spark: SparkSession, folder: str, end_id: int = 0) -> DataFrame:
     """Pack all documents and report where each piece went."""
-    return pack(tables.read(spark, folder, "documents"), end_id, keep_ids=False).drop("ids")
+    return pack(tables.read(spark, folder, "documents"), end_id, keep_ids=False, specials=True).drop("ids")

@@ -111,10 +111,13 @@ def decode(table: tuple[np.ndarray, np.ndarray], bits: bytes, offsets: np.ndarra
 
 
 def write_token_files(docs: DataFrame, path: str, end_id: int, tokenizer: str | None = None,
-                      partitions: int | None = None) -> None:
-    """Encode ``docs`` (``doc_id``, ``text``), add ``end_id`` to each, and write them to ``path``."""
+                      partitions: int | None = None, specials: bool = False) -> None:
+    """Encode ``docs`` (``doc_id``, ``text``), add ``end_id`` to each, and write them to ``path``.
+
+    With ``specials``, strings of special tokens get the ids of those tokens.
+    """
     spark = docs.sparkSession
-    shipped = tokens.ship(spark, tokenizer)
+    shipped = tokens.ship(spark, tokenizer, specials)
 
     def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokens.encoder(shipped.value)
@@ -225,6 +228,6 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 def token_files_job(spark: SparkSession, folder: str, end_id: int = 2) -> DataFrame:
     """Write the ids of all documents and report each document as read back."""
     path = new_run_folder(spark, "token-files")
-    write_token_files(tables.read(spark, folder, "documents"), path, end_id)
+    write_token_files(tables.read(spark, folder, "documents"), path, end_id, specials=True)
     return read_token_files(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -21,20 +21,26 @@ from pyspark.sql import SparkSession
 KEPT_WORDS = 1_000_000
 
 # Only white space on its own separates words without changing their ids.
-_ENTANGLED = re.compile(r"\s\s|\x00")
-_ENCODERS: dict[str, Encoder] = {}
+_ENTANGLED = r"\s\s|\x00"
+_ENCODERS: dict[tuple[str, bool], Encoder] = {}
 
 
 class Encoder:
-    """Ids of texts, as ``tokenizers`` gives them with special strings read as plain text."""
+    """Ids of texts, as ``tokenizers`` gives them.
 
-    def __init__(self, definition: str):
+    Strings that look like special tokens are plain text, which is safer for training,
+    unless ``specials`` asks for the ids of those tokens.
+    """
+
+    def __init__(self, definition: str, specials: bool = False):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task a core
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = not specials
         parts = json.loads(definition)
+        added = [re.escape(t["content"]) for t in parts.get("added_tokens") or ()] if specials else []
+        self.entangled = re.compile("|".join([_ENTANGLED, *added]))
         before = parts.get("pre_tokenizer") or {}
         newline = self._ids("\n")
         self.by_word = (before.get("type") == "ByteLevel" and before.get("use_regex", True)
@@ -71,7 +77,7 @@ class Encoder:
         out: list[np.ndarray] = []
         for text in texts:
             text = text or ""
-            if not self.by_word or _ENTANGLED.search(text):
+            if not self.by_word or self.entangled.search(text):
                 out.append(self._ids(text))
                 continue
             words = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
@@ -91,15 +97,16 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def ship(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """The tokenizer's definition (a few MB) for the tasks; executors need no file of their own."""
+def ship(spark: SparkSession, path: str | None = None, specials: bool = False) -> Broadcast:
+    """What the tasks need to encode (a few MB); executors need no file of their own."""
     with open(path or default_tokenizer(), encoding="utf-8") as file:
-        return spark.sparkContext.broadcast(file.read())
+        return spark.sparkContext.broadcast((file.read(), specials))
 
 
-def encoder(definition: str) -> Encoder:
-    """This worker's encoder for a definition, made once."""
-    key = hashlib.sha256(definition.encode()).hexdigest()
+def encoder(shipped: tuple[str, bool]) -> Encoder:
+    """This worker's encoder for what was shipped, made once."""
+    definition, specials = shipped
+    key = hashlib.sha256(definition.encode()).hexdigest(), specials
     if key not in _ENCODERS:
-        _ENCODERS[key] = Encoder(definition)
+        _ENCODERS[key] = Encoder(definition, specials)
     return _ENCODERS[key]

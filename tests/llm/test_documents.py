@@ -47,6 +47,27 @@ def test_token_files_round_trip(spark, docs, plain_ids, scratch):
         at += len(ids)
 
 
+@pytest.mark.parametrize("specials", [False, True])
+def test_special_strings_as_text_or_tokens(specials):
+    from tokenizers import Tokenizer
+
+    with open(tokens.default_tokenizer(), encoding="utf-8") as file:
+        definition = file.read()
+    plain = Tokenizer.from_str(definition)
+    plain.encode_special_tokens = not specials
+    texts = ["a<|endoftext|> b", "<|endoftext|>", "some plain words", "<|endof text|>"]
+    got = tokens.Encoder(definition, specials).encode(texts)
+    assert [x.tolist() for x in got] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert (50256 in got[0]) == specials
+
+
+def test_texts_without_letters_have_no_language(spark):
+    texts = ["½ ² ①", "12", None, "Words."]
+    got = spark.createDataFrame([(t,) for t in texts], "text string") \
+        .select(language.detect({"en": b"words of a language"})("text")["lang"]).collect()
+    assert [r[0] for r in got] == ["und", "und", "und", "en"]
+
+
 def test_code_lengths_are_optimal_within_the_limit():
     fibonacci = [1, 1]
     while len(fibonacci) < 30:
