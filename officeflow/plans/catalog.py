@@ -46,6 +46,7 @@ JOBS = {
     "rate_resolution_basic": rates.rate_resolution_basic,
     "rate_refresh": rates.rate_refresh,
     "stream_rate_resolution": stream_rates.stream_rate_resolution,
+    "stream_rate_periods": stream_rates.stream_rate_periods,
     "rate_cache_write": rates.rate_cache_write,
     "rate_cache_read": rates.rate_cache_read,
     "current_rate_caches": rates.current_rate_caches,

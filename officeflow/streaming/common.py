@@ -82,6 +82,23 @@ def read_batches(spark: SparkSession, folder: str, schema: str, below: int | Non
     return df.select(*columns)
 
 
+def first_seen(spark: SparkSession, batch: DataFrame, key: str, folder: str, batch_id: int) -> DataFrame:
+    """Rows of a batch whose ``key`` no earlier batch has written under ``folder``, one for each key.
+
+    This replaces keys in the state store, which would grow for ever.  Keys follow the
+    order of arrival, so Parquet skips all stored ones but those near the batch's own.
+    """
+    from pyspark.sql import functions as F
+
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    rows = batch.dropDuplicates([key])
+    if low is None or not path_has_data(spark, folder):
+        return rows
+    stored = spark.read.option("basePath", folder).schema(f"{key} bigint, batch bigint").parquet(folder) \
+        .where((F.col("batch") < int(batch_id)) & F.col(key).between(low, high))
+    return rows.join(stored.select(key), key, "left_anti")
+
+
 def latest_version(spark: SparkSession, folder: str, below: int) -> str | None:
     """The newest ``v=<n>`` sub-folder of ``folder`` with ``n < below`` that was completed."""
     jvm = spark.sparkContext._jvm

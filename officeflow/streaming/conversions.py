@@ -1,15 +1,16 @@
 """Streaming conversion and streaming history.
 
-``conversions``: request ids are de-duplicated in the state store, so a
-re-delivered copy is dropped even after a restart; each micro-batch is priced
-at the rates in effect at its time (late rows included) against the resolved
-rate history and written to its own batch folder, so a replayed batch
-replaces its output instead of adding to it.
+``conversions``: each micro-batch leaves out the requests that earlier batches wrote, so a
+re-delivered copy is dropped even after a restart.  It is priced at the rates in effect at
+its time (late rows included) and written to its own batch folder, so a replayed batch
+replaces its output instead of adding to it.  Of a table of rate periods, a batch reads
+only those that its rows fall in.
 
 ``histories``: reads the converted rows as a stream and keeps each session's
 bounded history in Spark's state store (``applyInPandasWithState``), applying
 entries in arrival order (request id ascending).  The state per session is at
-most ``cap`` strings and survives restarts with the checkpoint.
+most ``cap`` strings and the last request applied, which tells copies from new rows, and
+survives restarts with the checkpoint.
 """
 
 from __future__ import annotations
@@ -22,11 +23,10 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from officeflow import config
 from officeflow.operators import conversion as C
-from officeflow.operators import rates as RT
-from officeflow.sources import tables
 from officeflow.sources.storage import new_run_folder
-from officeflow.streaming.common import (batch_folder, read_batches, read_stream, run_until_done,
-                                         start)
+from officeflow.streaming.common import (batch_folder, first_seen, read_batches, read_stream,
+                                         run_until_done, start)
+from officeflow.streaming.rates import rate_periods, read_periods
 
 CONVERTED_SCHEMA = (
     "request_id bigint, session_id bigint, ts timestamp_ntz, currency string, amount double, "
@@ -36,7 +36,12 @@ CONVERTED_SCHEMA = (
 def conversion_handler(rates: Callable[[], DataFrame], output: str):
     """The ``foreachBatch`` step: price the batch as of each row's time, write its folder."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        priced = C.convert_asof(batch, rates())
+        history = rates()
+        if "valid_to" in history.columns:
+            first, last = batch.agg(F.min("ts"), F.max("ts")).first()
+            history = history.where((F.col("fetched_at") <= F.lit(last))
+                                    & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(first))))
+        priced = C.convert_asof(first_seen(batch.sparkSession, batch, "request_id", output, batch_id), history)
         priced.write.mode("overwrite").parquet(batch_folder(output, batch_id))
     return handle
 
@@ -45,13 +50,13 @@ def conversions(spark: SparkSession, source_folder: str, rates: Callable[[], Dat
                 trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the streaming conversion over ``source_folder``; return the converted rows.
 
-    ``rates`` gives the resolved rate history (one row per fetch).  Every batch asks
-    for it anew, so that fetches landed since the last one count.
+    ``rates`` gives the resolved rate history (one row per fetch), or the periods of
+    ``officeflow.streaming.rates``.  Every batch asks for it anew, so that fetches landed
+    since the last one count.
     """
     base = folder.rstrip("/")
     output = f"{base}/converted"
-    stream = read_stream(spark, source_folder, "amount_edits", max_files_per_trigger) \
-        .dropDuplicates(["request_id"])
+    stream = read_stream(spark, source_folder, "amount_edits", max_files_per_trigger)
     query = start(stream, conversion_handler(rates, output),
                   f"{base}/_checkpoint_conversions", trigger, name="conversions")
     if trigger is None:
@@ -59,13 +64,17 @@ def conversions(spark: SparkSession, source_folder: str, rates: Callable[[], Dat
     return read_batches(spark, output, CONVERTED_SCHEMA)
 
 
-def landed_rates(spark: SparkSession, root: str) -> Callable[[], DataFrame]:
-    """The resolved history of all fetches that have landed by the time of the call."""
-    return lambda: RT.resolve(RT.ingest(tables.read_distinct(spark, root, "rate_feed")))
+def landed_rates(spark: SparkSession, root: str, folder: str) -> Callable[[], DataFrame]:
+    """The periods of all fetches that have landed by the time of the call, kept up to date in ``folder``."""
+    def periods() -> DataFrame:
+        rate_periods(spark, root, folder)
+        return read_periods(spark, folder).withColumnRenamed("valid_from", "fetched_at")
+    return periods
 
 
 def stream_conversions(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    return conversions(spark, root, landed_rates(spark, root), folder or new_run_folder(spark, "stream-conversions"))
+    run = (folder or new_run_folder(spark, "stream-conversions")).rstrip("/")
+    return conversions(spark, root, landed_rates(spark, root, f"{run}/rates"), run)
 
 
 # ---------------------------------------------------------------- histories
@@ -79,6 +88,11 @@ def make_history_state_step(cap: int = config.HISTORY_CAP):
         members = set(entries)
         parts = [f[["request_id", "entry"]] for f in frames]
         batch = pd.concat(parts) if parts else pd.DataFrame({"request_id": [], "entry": []})
+        last = state.get[2] if state.exists else None
+        # Requests arrive in order of their ids: what is not above the last one applied is a copy.
+        if last is not None:
+            batch = batch[batch["request_id"] > last]
+        batch = batch.drop_duplicates("request_id")
         for entry in batch.sort_values("request_id", kind="stable")["entry"].tolist():
             if entry in members:
                 continue
@@ -87,7 +101,7 @@ def make_history_state_step(cap: int = config.HISTORY_CAP):
             if len(entries) > cap:
                 members.discard(entries.pop(0))
         version = (state.get[1] + 1) if state.exists else 1
-        state.update((entries, version))
+        state.update((entries, version, int(batch["request_id"].max()) if len(batch) else last))
         yield pd.DataFrame({"session_id": [key[0]], "version": [version], "entries": [entries]})
     return step
 
@@ -99,13 +113,12 @@ def histories(spark: SparkSession, converted_folder: str, folder: str,
     output = f"{base}/history_versions"
     converted = (spark.readStream.schema(CONVERTED_SCHEMA + ", batch bigint")
                  .option("basePath", converted_folder).parquet(converted_folder)
-                 .dropDuplicates(["request_id"])
                  .where("valid")
                  .select("session_id", "request_id", C.history_entry().alias("entry")))
     states = converted.groupBy("session_id").applyInPandasWithState(
         make_history_state_step(cap),
         "session_id bigint, version bigint, entries array<string>",
-        "entries array<string>, version bigint",
+        "entries array<string>, version bigint, last bigint",
         "update", GroupStateTimeout.NoTimeout)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -129,5 +142,5 @@ def final_histories(versions: DataFrame) -> DataFrame:
 
 def stream_history(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     run = folder or new_run_folder(spark, "stream-history")
-    conversions(spark, root, landed_rates(spark, root), f"{run.rstrip('/')}/conversions")
+    conversions(spark, root, landed_rates(spark, root, f"{run.rstrip('/')}/rates"), f"{run.rstrip('/')}/conversions")
     return histories(spark, f"{run.rstrip('/')}/conversions/converted", run)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -72,6 +73,26 @@ def test_stream_rates_equal_landing_order_resolution(spark, medium, folders):
     assert differences(got.toPandas(), batch.toPandas()) == []
 
 
+def test_rate_periods_do_not_depend_on_landing_order(spark, scratch):
+    # Made-up responses, landed out of order; two share a time, and late ones split earlier periods.
+    good = '{"rates": {"USD": %s, "EUR": 0.01}}'
+    times = [(5, "x"), (9, good % 0.02), (7, None), (9, "late copy of the time"), (6, good % 0.04), (3, "x"), (8, "x"),
+             (4, good % 0.05), (12, "x"), (10, "x"), (1, None)]
+    rows = [(i, dt.datetime(2024, 1, t), 200, body) for i, (t, body) in enumerate(times)]
+    whole = os.path.join(scratch, "whole")
+    spark.createDataFrame(rows, tables.RATE_FEED).write.parquet(whole + "/rate_feed.parquet")
+    expected = stream_rates.stream_rate_periods(spark, whole).toPandas()
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    for i in range(0, len(rows), 2):
+        spark.createDataFrame(rows[i:i + 2] + rows[:1], tables.RATE_FEED).coalesce(1) \
+            .write.parquet(f"{landing}/rate_feed_{i:02d}.parquet")
+        got = stream_rates.stream_rate_periods(spark, landing, out)
+    assert differences(got.toPandas(), expected) == []
+    sources = {r["valid_from"] and r["valid_from"].day: r["source"] for r in got.collect()}
+    assert sources == {None: "default", 1: "default", 3: "default", 4: "live", 5: "cache", 6: "live", 7: "cache",
+                       8: "cache", 9: "cache", 10: "cache", 12: "cache"}
+
+
 def test_stream_autosave_equals_latest(spark, medium, folders):
     src, staging, out = folders
     split_table(medium, "canvas_saves", src, 3, "save_id")
