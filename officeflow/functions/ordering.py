@@ -113,3 +113,23 @@ def with_previous(tagged: DataFrame, value: Column, out_col: str) -> DataFrame:
             .join(F.broadcast(earlier), BUCKET)
             .withColumn(out_col, F.when(F.col(POSITION) == 0, F.col("_ord_carry")).otherwise(F.col("_ord_local")))
             .drop("_ord_local", "_ord_carry"))
+
+
+def with_neighbours(df: DataFrame, order: Sequence[Column | str], values: Sequence[str], out_col: str,
+                    reach: int, block: int = 100_000) -> DataFrame:
+    """Add ``out_col``: ``values`` of the row and of up to ``reach`` rows on each side of it in ``order``.
+
+    The numbered rows are cut into blocks of equal length that windows run over; rows near
+    an edge are copied to the next block, so no window sees all rows.
+    """
+    numbered = number_rows(df, order, "_ord_number", start=0)
+    number = F.col("_ord_number")
+
+    def block_of(n: Column) -> Column:
+        return F.floor(n / F.lit(block))
+
+    copied = numbered.withColumn("_ord_block", F.explode(F.sequence(
+        block_of(F.greatest(number - reach, F.lit(0))), block_of(number + reach))))
+    near = Window.partitionBy("_ord_block").orderBy("_ord_number").rowsBetween(-reach, reach)
+    return (copied.withColumn(out_col, F.collect_list(F.struct(*values)).over(near))
+            .where(F.col("_ord_block") == block_of(number)).drop("_ord_block", "_ord_number"))

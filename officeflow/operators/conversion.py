@@ -198,6 +198,19 @@ def restate(converted: DataFrame, resolved: DataFrame) -> DataFrame:
         *[F.when(followed, new[c]).alias(f"new_{c}") for c in kept[6:]])
 
 
+def correct(converted: DataFrame, replaced: DataFrame) -> DataFrame:
+    """Valid conversions priced with suspect rates, also at the rates that replace them.
+
+    Takes rows of :func:`convert_asof` and of ``rates.replacements``.
+    """
+    misled = converted.where("valid").join(replaced.withColumnRenamed("fetch_id", "rate_fetch_id"), "rate_fetch_id")
+    new = priced(F.col("currency"), F.col("amount"), F.col("usd_to_rub"), F.col("eur_to_rub"))
+    return misled.select(
+        "request_id", "session_id", "ts", "currency", "amount", "suspect_fetch_id",
+        *[F.col(c).alias(f"old_{c}") for c in ("usd", "eur", "rub")], "new_source",
+        *[new[c].alias(f"new_{c}") for c in ("usd", "eur", "rub")])
+
+
 def display_texts(converted: DataFrame) -> DataFrame:
     """Add the grouped display texts of usd, eur and rub (NULL when not valid)."""
     return (converted.withColumn("usd_text", fixed_grouped("usd"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from officeflow import config
 from officeflow.functions import json as J
 from officeflow.functions.numbers import fixed_plain
-from officeflow.functions.ordering import carry_forward
+from officeflow.functions.ordering import carry_forward, with_neighbours
 
 SET_FIELDS = ("usd_to_rub", "eur_to_rub", "usd_to_eur")
 RESOLVED_COLUMNS = ("fetch_id", "fetched_at", "source", *SET_FIELDS, "from_fetch_id")
@@ -199,6 +199,38 @@ def by_day(resolved: DataFrame) -> DataFrame:
         .select("day", "r.*")
 
 
+def _middle(values: Column) -> Column:
+    """The median of a short array; of an even number, the mean of the middle two."""
+    ordered, size = F.array_sort(values), F.size(values)
+    upper = F.get(ordered, F.floor(size / 2).cast("int"))
+    return F.when(size % 2 == 1, upper).otherwise((F.get(ordered, F.floor(size / 2).cast("int") - 1) + upper) / 2)
+
+
+def implausible(ingested: DataFrame, neighbours: int = 4, factor: float = 2.0) -> DataFrame:
+    """Ids of valid fetches with a price out of line with the fetches around them.
+
+    A price is out of line if it is more than ``factor`` times above or below the median over
+    the fetch itself and ``neighbours`` valid fetches on each side, fewer at the ends.
+    """
+    prices = ("usd_to_rub", "eur_to_rub")
+    good = live_sets(ingested).where("valid").select("fetch_id", "fetched_at", *prices)
+    near = with_neighbours(good, [F.col("fetched_at").asc(), F.col("fetch_id").asc()], prices, "near", neighbours)
+    usd, eur = ((F.col(p) < F.col(f"{p}_middle") / factor) | (F.col(p) > F.col(f"{p}_middle") * factor)
+                for p in prices)
+    return near.withColumns({f"{p}_middle": _middle(F.col(f"near.{p}")) for p in prices}) \
+        .where(usd | eur).select("fetch_id")
+
+
+def replacements(ingested: DataFrame, suspects: DataFrame) -> DataFrame:
+    """For each fetch that resolves to a suspect one, the rates it resolves to without the suspects."""
+    marked = ingested.join(suspects.withColumn("_suspect", F.lit(True)), "fetch_id", "left")
+    trusted = resolve(marked.withColumn("valid", F.col("valid") & F.col("_suspect").isNull())).select(
+        "fetch_id", F.col("source").alias("new_source"), "usd_to_rub", "eur_to_rub")
+    misled = resolve(ingested).select("fetch_id", F.col("from_fetch_id").alias("suspect_fetch_id")) \
+        .join(suspects.select(F.col("fetch_id").alias("suspect_fetch_id")), "suspect_fetch_id")
+    return misled.join(trusted, "fetch_id")
+
+
 def dimension(currencies: DataFrame, usd_to_rub: float, eur_to_rub: float) -> DataFrame:
     """Convertible currencies with their current rouble price; RUB is exactly 1.0."""
     rate = (F.when(F.col("code") == "USD", F.lit(float(usd_to_rub)))

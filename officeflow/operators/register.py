@@ -204,6 +204,12 @@ def iso_date_text(text: Column) -> Column:
             "-", F.substring(text, 7, 4), F.substring(text, 4, 2), F.substring(text, 1, 2)))
 
 
+def existing_date(text: Column) -> Column:
+    """The date of :func:`iso_date_text` if the calendar has it, else NULL."""
+    iso = iso_date_text(text)
+    return F.when(iso.try_cast("date").isNotNull() & ~iso.startswith("0000"), iso)
+
+
 def salary_history(staff: DataFrame) -> DataFrame:
     """Headcount and mean salary per department and year of hire (NULL when the date is unreadable)."""
     iso = iso_date_text(strip_ws(F.col("hire_date")))
@@ -225,11 +231,31 @@ def cleaned(staff: DataFrame) -> DataFrame:
     counts = rows.where("department is not null").groupBy("department").count()
     chosen = counts.groupBy(folded.alias("folded")).agg(
         F.min_by("department", F.struct((-F.col("count")).alias("less"), "department")).alias("spelling"))
-    date = iso_date_text(F.col("hire_date"))
-    exists = date.try_cast("date").isNotNull() & ~date.startswith("0000")
     return (rows.join(chosen, folded == F.col("folded"), "left")
             .select("id", "name", "position", F.col("spelling").alias("department"), "salary",
-                    F.when(exists, date).otherwise(F.col("hire_date")).alias("hire_date")))
+                    F.coalesce(existing_date(F.col("hire_date")), F.col("hire_date")).alias("hire_date")))
+
+
+def with_person(rows: DataFrame) -> DataFrame:
+    """Cleaned rows with ``person``, equal for rows of one name (in any case) and hire date.
+
+    A row that lacks a name or an existing hire date is a person of its own.
+    """
+    date = existing_date(F.col("hire_date"))
+    known = (F.col("name") != "") & date.isNotNull()
+    return rows.withColumn("person", F.struct(
+        F.when(known, F.lower("name")).alias("name"), F.when(known, date).alias("hire_date"),
+        F.when(~known, F.col("id")).alias("id")))
+
+
+def merge_people(rows: DataFrame) -> DataFrame:
+    """One row for each ``person``: the newest row, its gaps filled from the next newest with a value."""
+    def newest(column: str) -> Column:
+        return F.max_by(column, F.when(F.col(column).isNotNull(), F.col("id"))).alias(column)
+
+    return rows.groupBy("person").agg(
+        F.max("id").alias("id"), F.max_by("name", "id").alias("name"), newest("position"), newest("department"),
+        newest("salary"), F.max_by("hire_date", "id").alias("hire_date"), F.count(F.lit(1)).alias("merged_rows"))
 
 
 def salary_in_currencies(report: DataFrame, usd_to_rub: float, eur_to_rub: float) -> DataFrame:

@@ -11,6 +11,8 @@ with a large share of the saves is reduced map-side before the shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,6 +76,22 @@ def stored_files(saves: DataFrame) -> DataFrame:
     return versioned(saves).unionByName(latest(saves))
 
 
+def thinned(versions: DataFrame, keep_days: float = 30) -> DataFrame:
+    """Stored versions with ``kept``: all of the last ``keep_days``, before that one per canvas and month.
+
+    The days count back from the newest version of all; of a month, the last version stays.
+    """
+    month = F.trunc(F.to_date("ts"), "month")
+    rows = versions.select("canvas_id", "file_name", "save_id", "ts", "file_size", month.alias("month"))
+    last = rows.groupBy("canvas_id", "month").agg(F.max("ts").alias("last_of_month"))
+    newest = rows.agg(F.max("ts")).first()[0]
+    limit = str(newest - dt.timedelta(days=keep_days)) if newest else None
+    old = F.col("ts") < F.lit(limit).cast("timestamp_ntz")
+    return rows.join(last, ["canvas_id", "month"]).select(
+        "canvas_id", "file_name", "save_id", "ts", "file_size",
+        (~old | (F.col("ts") == F.col("last_of_month"))).alias("kept"))
+
+
 def rejected_manual(saves: DataFrame) -> DataFrame:
     """Manual saves with no content: errors to report, nothing is stored for them."""
     return with_size(saves).where((F.col("kind") == "manual") & ~has_content()).select(

@@ -39,6 +39,8 @@ JOBS = {
     "register_upkeep": register.register_upkeep,
     "shared_register": register.shared_register,
     "register_cleaning": register.register_cleaning,
+    "staff_merge": register.staff_merge,
+    "workforce_by_month": register.workforce_by_month,
     "rate_feed_ingest": rates.rate_feed_ingest,
     "invert_rates": rates.invert_rates,
     "cross_rates": rates.cross_rates,
@@ -67,12 +69,14 @@ JOBS = {
     "conversion_job": conversion.conversion_job,
     "converter_visits": conversion.converter_visits,
     "fallback_repricing": conversion.fallback_repricing,
+    "bad_rate_correction": conversion.bad_rate_correction,
     "stream_conversions": conversions.stream_conversions,
     "stream_history": conversions.stream_history,
     "versioned_snapshots": snapshots.versioned_snapshots,
     "latest_snapshot": snapshots.latest_snapshot,
     "snapshot_catalog": snapshots.snapshot_catalog,
     "snapshot_save_job": snapshots.snapshot_save_job,
+    "snapshot_pruning": snapshots.snapshot_pruning,
     "sidecar_catalog_load": snapshots.sidecar_catalog_load,
     "current_snapshot_metadata": snapshots.current_snapshot_metadata,
     "stream_autosave": autosave.stream_autosave,

@@ -128,3 +128,19 @@ def fallback_repricing(spark: SparkSession, root: str, folder: str | None = None
     C.restate(C.convert_asof(tables.read_table(spark, root, "amount_edits"), resolved), resolved) \
         .write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+def bad_rate_correction(spark: SparkSession, root: str, folder: str | None = None, neighbours: int = 4,
+                        factor: float = 2.0) -> DataFrame:
+    """Find implausible rates that were delivered as valid, and restate what was priced with them.
+
+    Writes the suspect responses as they came to ``suspects`` and the restated conversions to
+    ``corrections``.
+    """
+    base = (folder or new_run_folder(spark, "corrected-rates")).rstrip("/")
+    feed = tables.read_distinct(spark, root, "rate_feed")
+    ingested = RT.ingest(feed)
+    feed.join(RT.implausible(ingested, neighbours, factor), "fetch_id").write.parquet(f"{base}/suspects")
+    suspects = spark.read.parquet(f"{base}/suspects").select("fetch_id")
+    C.correct(convert_asof(spark, root), RT.replacements(ingested, suspects)).write.parquet(f"{base}/corrections")
+    return spark.read.parquet(f"{base}/corrections")

@@ -12,6 +12,7 @@ from officeflow import config
 from officeflow.operators import intake as I
 from officeflow.operators import register as R
 from officeflow.operators import reports as T
+from officeflow.operators import workforce as W
 from officeflow.plans.rates import current_rates
 from officeflow.sources import tables
 from officeflow.sources.storage import new_run_folder, path_has_data
@@ -221,3 +222,30 @@ def register_cleaning(spark: SparkSession, root: str, new_version: str | None =
     """Write the cleaned register as a new version; the source stays as it is."""
     return I.bootstrap(spark, new_version or new_run_folder(spark, "register-version"),
                        R.cleaned(_staff(spark, root)), seed=())
+
+
+def staff_merge(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Make each person of the register one row, as corrected employees stand in it twice.
+
+    Writes a new register version to ``register``, and to ``replaced_ids`` the id that stands
+    for each id merged away.  The source stays as it is.
+    """
+    base = (folder or new_run_folder(spark, "merged-register")).rstrip("/")
+    R.with_person(R.cleaned(_staff(spark, root))).write.parquet(f"{base}/cleaned")
+    rows = spark.read.parquet(f"{base}/cleaned")
+    R.merge_people(rows).write.parquet(f"{base}/people")
+    people = spark.read.parquet(f"{base}/people")
+    rows.select("id", "person").join(people.select("person", F.col("id").alias("replaced_by")), "person") \
+        .where("id <> replaced_by").select("id", "replaced_by").write.parquet(f"{base}/replaced_ids")
+    I.bootstrap(spark, f"{base}/register", people, seed=())
+    return people.select(*R.STAFF_COLUMNS, "merged_rows")
+
+
+def workforce_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Joiners, leavers, headcount and payroll of each department and calendar month."""
+    staff = _staff(spark, root)
+    forms = tables.read_distinct(spark, root, "staff_forms")
+    removals = tables.read_table(spark, root, "staff_removals")
+    times = forms.select(F.col("submitted_at").alias("at")).unionAll(removals.select("requested_at"))
+    first, last = times.agg(F.to_date(F.min("at")), F.to_date(F.max("at"))).first()
+    return W.by_month(W.employments(I.seed_frame(spark) if staff.isEmpty() else staff, forms, removals), first, last)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from officeflow.operators import rates as RT
 from officeflow.operators import snapshots as S
 from officeflow.sources import tables
-from officeflow.sources.storage import new_run_folder
+from officeflow.sources.storage import delete_folder, new_run_folder
 
 
 def _saves(spark: SparkSession, root: str) -> DataFrame:
@@ -80,3 +81,33 @@ def current_snapshot_metadata(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_storage_by_canvas(spark: SparkSession, root: str) -> DataFrame:
     return S.storage_by_canvas(S.without_bytes(_saves(spark, root)))
+
+
+def thin_out(spark: SparkSession, files: DataFrame, folder: str, keep_days: float = 30) -> DataFrame:
+    """Write stored versions without the old ones that ``thinned`` gives up; return the decisions.
+
+    Writes ``versions`` (each with ``kept``), the remaining ``files`` with their ``sidecars``,
+    and ``freed``, the number of files and bytes given up.
+    """
+    base = folder.rstrip("/")
+    S.thinned(files, keep_days).write.parquet(f"{base}/versions")
+    versions = spark.read.parquet(f"{base}/versions")
+    keys = ["canvas_id", "file_name"]
+    files.join(versions.where("kept").select(*keys), keys, "left_semi").write.parquet(f"{base}/files")
+    S.sidecar_json(S.catalog(spark.read.parquet(f"{base}/files"))).write.parquet(f"{base}/sidecars")
+    gone = files.drop("content").join(versions.where("not kept").select(*keys), keys, "left_semi")
+    sidecars = S.sidecar_json(S.catalog(gone)).select(F.octet_length("body").cast("bigint"))
+    gone.select("file_size").unionAll(sidecars).agg(
+        F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("file_size"), F.lit(0)).alias("bytes")) \
+        .write.parquet(f"{base}/freed")
+    return versions
+
+
+def snapshot_pruning(spark: SparkSession, root: str, folder: str | None = None, keep_days: float = 30) -> DataFrame:
+    """Store the manual versions, thin out the old ones and delete what is given up."""
+    stored = new_run_folder(spark, "all-versions")
+    S.versioned(_saves(spark, root)).write.parquet(stored)
+    versions = thin_out(spark, spark.read.parquet(stored), folder or new_run_folder(spark, "thinned-versions"),
+                        keep_days)
+    delete_folder(spark, stored)
+    return versions

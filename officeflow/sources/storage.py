@@ -40,3 +40,8 @@ def path_has_data(spark: SparkSession, path: str) -> bool:
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
 
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run made itself with :func:`new_run_folder`."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
