@@ -4,10 +4,10 @@ The model is a trie of byte contexts of up to ``ORDER`` bytes with the number of
 times each byte followed.  A byte is predicted from the longest known context;
 if it never followed there, the model pays for an escape and tries the next
 shorter one, leaving out the bytes that the longer one has ruled out (symbol
-exclusion, escape estimate C).  A text's score is the sum over its bytes.
+exclusion).  A text's score is the sum over its bytes.
 
-Every training text is counted, and every context that occurred ``SEEN`` times or
-more predicts, however large the corpus is.  No task holds the whole model.  Texts
+Every training text is counted, and every context predicts, also one seen once,
+however large the corpus is.  No task holds the whole model.  Texts
 are handled in blocks: a block sends each distinct context with its byte to the
 part of the model that has all contexts with the same last ``SHORT`` bytes, and
 gets its log-probability back.  Only the contexts shorter than that, few in any
@@ -36,8 +36,10 @@ from officeflow.llm import tables
 from officeflow.llm.compression import share
 
 ORDER = 6
-#: Contexts that occurred less often are left to shorter ones, which predict new text better.
-SEEN = 16
+#: What a byte weighs for each time it followed a context.  One less, and one escape, for each kind
+#: of byte: so a kind gives up 1 / SEEN of one occurrence to bytes that are new there.  A multiple
+#: of 1/4 keeps sums exact.
+SEEN = 2.75
 #: The model's parts hold contexts of this length or more, by a hash of so many last bytes.
 SHORT = 3
 PARTS = 1 << 10
@@ -110,15 +112,14 @@ def add_run(runs: list[tuple[np.ndarray, np.ndarray]], keys: np.ndarray, sizes:
 
 
 def nodes(keys: np.ndarray, n: np.ndarray, orders: range) -> tuple[np.ndarray, ...]:
-    """``order``, ``key``, ``n`` and ``total`` of the nodes whose contexts occurred often enough."""
+    """``order``, ``key``, weight and ``total`` of the nodes for bytes that followed ``n`` times."""
     parts = []
     for k in orders:
         key, at = np.unique(keys[n > 0] & np.uint64((1 << 8 * (k + 1)) - 1), return_inverse=True)
-        sizes = np.bincount(at, n[n > 0], len(key))
+        sizes = np.bincount(at, n[n > 0], len(key)) * SEEN - 1
         owner = np.unique(key >> np.uint64(8), return_inverse=True)[1]
         total = np.bincount(owner, sizes)[owner] if len(key) else sizes
-        kept = total >= SEEN
-        parts.append((np.full(kept.sum(), k), key[kept], sizes[kept], total[kept]))
+        parts.append((np.full(len(key), k), key, sizes, total))
     return tuple(np.concatenate(x) for x in zip(*parts, strict=True))
 
 
