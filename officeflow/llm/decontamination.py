@@ -131,7 +131,12 @@ def decontamination_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    found = tables.stored(find_items(docs, tables.read(spark, folder, "benchmark"))
+    """The documents that hold no benchmark item.
+
+    Each row is judged by its own text, also where ids are NULL or repeated: rows are told
+    apart by a 64-bit hash of id and text.
+    """
+    found = tables.stored(find_items(docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text"),
+                                     tables.read(spark, folder, "benchmark"))
                           .select("doc_id").distinct(), "contaminated")
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "left_anti")
+    return docs.join(found, F.xxhash64(docs["doc_id"], docs["text"]) == found["doc_id"], "left_anti")

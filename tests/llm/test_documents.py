@@ -201,6 +201,18 @@ def test_items_are_found_by_exact_containment(spark):
     assert len(want) >= 20 and {(r["doc_id"], r["item_id"]) for r in found.collect()} == want
 
 
+def test_documents_with_items_go_alone_without_or_with_repeated_ids(spark, scratch):
+    texts = made_up(30, 5)
+    item = next(t for t in texts if len(t.split()) >= 10)
+    rest = [t for t in texts if item not in t]
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(None, f"{rest[0]} {item}", 1), (None, rest[1], 2), (None, None, 3), (7, f"{item} {rest[2]}", 4),
+            (7, rest[3], 5), (8, rest[4], 6)]
+    left = decontamination.without_items(
+        spark, spark.createDataFrame(rows, "doc_id bigint, text string, slot int"), scratch)
+    assert sorted(r["slot"] for r in left.collect()) == [2, 3, 5, 6]
+
+
 def test_classifiers_on_held_out_documents(spark, medium):
     labels = spark.read.parquet(f"{medium}/labels.parquet")
     rated = quality.quality_job(spark, medium).join(labels, "doc_id").where("held_out").collect()
