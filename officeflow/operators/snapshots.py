@@ -146,8 +146,8 @@ def save_outcomes(saves: DataFrame) -> DataFrame:
 _CREATED_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
-def load_sidecars(files: DataFrame) -> DataFrame:
-    """Metadata sidecars with ``accepted`` and their parsed fields (NULL when not accepted)."""
+def load_sidecars(files: DataFrame, *also: str) -> DataFrame:
+    """Metadata sidecars with ``accepted``, their parsed fields (NULL when not accepted) and the columns ``also``."""
     side = files.where(F.col("path").endswith(config.META_SUFFIX))
     body = F.col("body")
     v = J.members(body, ", ".join(f"{f} variant" for f in SIDECAR_FIELDS))
@@ -166,7 +166,7 @@ def load_sidecars(files: DataFrame) -> DataFrame:
         F.when(accepted, image_path).alias("image_path"),
         F.when(accepted, width).alias("width"), F.when(accepted, height).alias("height"),
         F.when(accepted, created).alias("created_at"),
-        F.when(accepted, size).alias("file_size"))
+        F.when(accepted, size).alias("file_size"), *also)
 
 
 def storage_by_canvas(saves: DataFrame) -> DataFrame:

@@ -66,12 +66,12 @@ def snapshot_save_job(spark: SparkSession, root: str, folder: str | None = None)
 
 def sidecar_catalog_load(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
     """Load sidecars into a catalog; rejected ones are written to a quarantine table."""
-    loaded = S.load_sidecars(tables.read_table(spark, root, "json_files"))
-    target = quarantine or new_run_folder(spark, "sidecar-quarantine")
-    files = tables.read_table(spark, root, "json_files").select("file_id", "body")
-    loaded.where("NOT accepted").select("file_id", "path", "modified_at").join(files, "file_id") \
-        .write.mode("overwrite").parquet(target)
-    return loaded.drop("modified_at")
+    folder = new_run_folder(spark, "loaded-sidecars")
+    S.load_sidecars(tables.read_table(spark, root, "json_files"), "body").write.parquet(folder)
+    loaded = spark.read.parquet(folder)
+    loaded.where("not accepted").select("file_id", "path", "modified_at", "body") \
+        .write.mode("overwrite").parquet(quarantine or new_run_folder(spark, "sidecar-quarantine"))
+    return loaded.drop("modified_at", "body")
 
 
 def current_snapshot_metadata(spark: SparkSession, root: str) -> DataFrame:
