@@ -6,24 +6,25 @@ its time (late rows included) and written to its own batch folder, so a replayed
 replaces its output instead of adding to it.  Of a table of rate periods, a batch reads
 only those that its rows fall in.
 
-``histories``: reads the converted rows as a stream and keeps each session's
-bounded history in Spark's state store (``applyInPandasWithState``), applying
-entries in arrival order (request id ascending).  The state per session is at
-most ``cap`` strings and the last request applied, which tells copies from new rows, and
-survives restarts with the checkpoint.
+``histories``: reads the converted rows as a stream and applies them to each session's
+bounded history in arrival order (request id ascending).  A list is where its next rows start
+from, so a batch folds the stored entries followed by the new ones, as the batch job does:
+a session with very many rows is never held by one task.  The state per session is at
+most ``cap`` strings and the last request applied, which tells copies from new rows.  Each
+batch writes it to its own folder, so it survives restarts and replays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from officeflow import config
 from officeflow.operators import conversion as C
-from officeflow.sources.storage import new_run_folder
+from officeflow.operators import history as H
+from officeflow.sources.storage import new_run_folder, path_has_data
 from officeflow.streaming.common import (batch_folder, first_seen, read_batches, read_stream,
                                          run_until_done, start)
 from officeflow.streaming.rates import rate_periods, read_periods
@@ -79,65 +80,69 @@ def stream_conversions(spark: SparkSession, root: str, folder: str | None = None
 
 # ---------------------------------------------------------------- histories
 
-def make_history_state_step(cap: int = config.HISTORY_CAP):
-    """The per-session state function; self-contained so executors need nothing installed."""
-    def step(key, frames, state):
-        import pandas as pd
-
-        entries = list(state.get[0]) if state.exists else []
-        members = set(entries)
-        parts = [f[["request_id", "entry"]] for f in frames]
-        batch = pd.concat(parts) if parts else pd.DataFrame({"request_id": [], "entry": []})
-        last = state.get[2] if state.exists else None
-        # Requests arrive in order of their ids: what is not above the last one applied is a copy.
-        if last is not None:
-            batch = batch[batch["request_id"] > last]
-        batch = batch.drop_duplicates("request_id")
-        for entry in batch.sort_values("request_id", kind="stable")["entry"].tolist():
-            if entry in members:
-                continue
-            entries.append(entry)
-            members.add(entry)
-            if len(entries) > cap:
-                members.discard(entries.pop(0))
-        version = (state.get[1] + 1) if state.exists else 1
-        state.update((entries, version, int(batch["request_id"].max()) if len(batch) else last))
-        yield pd.DataFrame({"session_id": [key[0]], "version": [version], "entries": [entries]})
-    return step
+#: Lists of a session, as a batch left them: position 0 holds the last request applied.
+HISTORIES_SCHEMA = "session_id bigint, position int, entry string, last bigint, batch bigint"
+#: Every so many batches the lists of all sessions are written, so that later batches read no older ones.
+ALL_EVERY = 10
+#: Stands for a missing session id, which joins would lose.
+NO_SESSION = -(1 << 63)
 
 
-def histories(spark: SparkSession, converted_folder: str, folder: str,
-              cap: int = config.HISTORY_CAP, trigger: dict | None = None) -> DataFrame:
-    """Maintain session histories from a stream of converted rows; return the final lists."""
-    base = folder.rstrip("/")
-    output = f"{base}/history_versions"
-    converted = (spark.readStream.schema(CONVERTED_SCHEMA + ", batch bigint")
-                 .option("basePath", converted_folder).parquet(converted_folder)
-                 .where("valid")
-                 .select("session_id", "request_id", C.history_entry().alias("entry")))
-    states = converted.groupBy("session_id").applyInPandasWithState(
-        make_history_state_step(cap),
-        "session_id bigint, version bigint, entries array<string>",
-        "entries array<string>, version bigint, last bigint",
-        "update", GroupStateTimeout.NoTimeout)
+def newest_histories(spark: SparkSession, folder: str, below: int | None = None) -> DataFrame:
+    """What the last batch to change each session wrote (of the batches before ``below``)."""
+    held = read_batches(spark, folder, HISTORIES_SCHEMA)
+    if below is not None:
+        held = held.where(F.col("batch").between((below - 1) // ALL_EVERY * ALL_EVERY, below - 1))
+    newest = F.max("batch").over(Window.partitionBy("session_id"))
+    return held.withColumn("newest", newest).where(F.col("batch") == F.col("newest")).drop("batch", "newest")
+
+
+def history_handler(output: str, cap: int = config.HISTORY_CAP, crowded: int = H.CROWDED):
+    """The ``foreachBatch`` step: fold the batch's new requests into the lists of their sessions."""
+    order = ("is_new", "at")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_folder(output, batch_id))
+        spark = batch.sparkSession
+        held = newest_histories(spark, output, batch_id) if path_has_data(spark, output) else None
+        new = batch
+        if held is not None:
+            # Requests arrive in order of their ids: what is not above the last one applied is a copy.
+            applied = held.where("position = 0").select("session_id", "last")
+            new = new.join(applied, "session_id", "left") \
+                .where(F.col("last").isNull() | (F.col("request_id") > F.col("last"))).drop("last")
+        changed = new.groupBy("session_id").agg(F.max("request_id").alias("last"))
+        entries = new.select("session_id", F.lit(1).alias("is_new"),
+                             F.coalesce("request_id", F.lit((1 << 63) - 1)).alias("at"), C.history_entry().alias("entry"))
+        if held is not None:
+            entries = entries.unionByName(
+                held.where("position > 0").join(changed.select("session_id"), "session_id", "left_semi")
+                .select("session_id", F.lit(0).alias("is_new"), F.col("position").cast("long").alias("at"), "entry"))
+        lists = H.session_histories(entries, order, cap, crowded=crowded).unionByName(
+            changed.withColumn("position", F.lit(0)), allowMissingColumns=True)
+        if held is not None and batch_id % ALL_EVERY == 0:
+            lists = lists.unionByName(held.join(changed.select("session_id"), "session_id", "left_anti"))
+        lists.write.mode("overwrite").parquet(batch_folder(output, batch_id))
+    return handle
 
-    query = start(states, handle, f"{base}/_checkpoint_history", trigger, name="history",
-                  output_mode="update",
-                  persist=False)
+
+def histories(spark: SparkSession, converted_folder: str, folder: str,
+              cap: int = config.HISTORY_CAP, trigger: dict | None = None,
+              max_files_per_trigger: int | None = None, crowded: int = H.CROWDED) -> DataFrame:
+    """Maintain session histories from a stream of converted rows; return the final lists."""
+    base = folder.rstrip("/")
+    output = f"{base}/histories"
+    reader = spark.readStream.schema(CONVERTED_SCHEMA + ", batch bigint").option("basePath", converted_folder)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    converted = reader.parquet(converted_folder).where("valid").select(
+        F.coalesce("session_id", F.lit(NO_SESSION)).alias("session_id"), "request_id", "usd", "eur", "rub")
+    # Not persisted: the handler reads few columns of its batch, and texts are made after that.
+    query = start(converted, history_handler(output, cap, crowded), f"{base}/_checkpoint_histories", trigger,
+                  name="history", persist=False)
     if trigger is None:
         run_until_done(query)
-    return final_histories(read_batches(
-        spark, output, "session_id bigint, version bigint, entries array<string>"))
-
-
-def final_histories(versions: DataFrame) -> DataFrame:
-    """The newest list per session, one row per position (1 is the oldest retained)."""
-    newest = versions.groupBy("session_id").agg(F.max_by("entries", "version").alias("entries"))
-    return newest.select("session_id", F.posexplode("entries").alias("pos", "entry")) \
-        .select("session_id", (F.col("pos") + 1).cast("int").alias("position"), "entry")
+    return newest_histories(spark, output).where("position > 0").select(
+        F.nullif("session_id", F.lit(NO_SESSION)).alias("session_id"), "position", "entry")
 
 
 def stream_history(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

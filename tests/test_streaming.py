@@ -65,6 +65,23 @@ def test_stream_conversions_and_history_equal_batch(spark, medium, folders):
     assert differences(hist.toPandas(), expected.toPandas()) == []
 
 
+def test_history_stream_splits_crowded_sessions(spark, scratch, monkeypatch):
+    # Made-up amounts: session 1 has most rows and few different amounts, 3 comes once, and copies come again.
+    monkeypatch.setattr(conversions, "ALL_EVERY", 2)
+    rows = [(i, 3 if i == 5 else 1 + (i % 10 == 0), float(i * i % 37 if i % 3 else i % 11)) for i in range(1600)]
+    for batch in range(4):
+        part = rows[batch * 400:batch * 400 + 400] + rows[max(0, batch * 400 - 30):batch * 400]
+        spark.createDataFrame(part, "request_id bigint, session_id bigint, usd double") \
+            .selectExpr("*", "true as valid", "usd as eur", "usd as rub").coalesce(1) \
+            .write.parquet(f"{scratch}/in/batch={batch}")
+    got = conversions.histories(spark, f"{scratch}/in", f"{scratch}/out", cap=7, max_files_per_trigger=1, crowded=100)
+    lists = {}
+    for r in got.orderBy("session_id", "position").collect():
+        lists.setdefault(r["session_id"], []).append(r["entry"])
+    assert lists == {s: H.fold_entries([f"USD: {x:.2f} → EUR: {x:.2f} → RUB: {x:.2f}" for _, of, x in rows if of == s], 7)
+                     for s in (1, 2, 3)}
+
+
 def test_stream_rates_equal_landing_order_resolution(spark, medium, folders):
     src, staging, out = folders
     split_table(medium, "rate_feed", src, 3, "fetch_id", copies=3)
