@@ -218,12 +218,17 @@ def display_texts(converted: DataFrame) -> DataFrame:
             .withColumn("rub_text", fixed_grouped("rub")))
 
 
+def entry_of_texts(usd: Column | str = "usd_text", eur: Column | str = "eur_text",
+                   rub: Column | str = "rub_text") -> Column:
+    """``USD: U → EUR: E → RUB: R`` of the texts that :func:`display_texts` adds."""
+    arrow = f" {config.HISTORY_ARROW} "
+    return F.concat(F.lit("USD: "), usd, F.lit(arrow + "EUR: "), eur, F.lit(arrow + "RUB: "), rub)
+
+
 def history_entry(usd: Column | str = "usd", eur: Column | str = "eur",
                   rub: Column | str = "rub") -> Column:
     """``USD: U → EUR: E → RUB: R`` with the grouped two-decimal texts."""
-    arrow = f" {config.HISTORY_ARROW} "
-    return F.concat(F.lit("USD: "), fixed_grouped(usd), F.lit(arrow + "EUR: "), fixed_grouped(eur),
-                    F.lit(arrow + "RUB: "), fixed_grouped(rub))
+    return entry_of_texts(fixed_grouped(usd), fixed_grouped(eur), fixed_grouped(rub))
 
 
 def session_activity(edits: DataFrame) -> DataFrame:

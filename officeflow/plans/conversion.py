@@ -89,8 +89,9 @@ def run_conversion(spark: SparkSession, edits: DataFrame, resolved: DataFrame,
 
     Writes ``converted`` (formatted table), ``quarantine`` (unparseable amounts
     and unknown currencies, with the reason) and ``history`` (per-session
-    lists).  The priced rows are written once and both the formatted table and
-    the histories are derived from that write, so the as-of step runs once.
+    lists).  The priced rows are written once, the formatted table is made from
+    that write and the histories from its texts: the as-of step runs once, and so
+    does the formatting, which costs more than any other step.
     """
     base = folder.rstrip("/")
     priced = C.convert_asof(edits, resolved)
@@ -101,8 +102,11 @@ def run_conversion(spark: SparkSession, edits: DataFrame, resolved: DataFrame,
         "request_id", "session_id", "ts", "currency", "valid", "rate_source",
         "usd_text", "eur_text", "rub_text")
     texts.write.mode("overwrite").parquet(f"{base}/converted")
-    H.history_of_conversions(stored).write.mode("overwrite").parquet(f"{base}/history")
-    return spark.read.parquet(f"{base}/converted")
+    converted = spark.read.parquet(f"{base}/converted")
+    H.session_histories(converted.where("valid").select(
+        "session_id", "ts", "request_id", C.entry_of_texts().alias("entry"))) \
+        .write.mode("overwrite").parquet(f"{base}/history")
+    return converted
 
 
 def conversion_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

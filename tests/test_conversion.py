@@ -168,3 +168,14 @@ def test_visits_across_buckets(spark):
     got = H.visits(spark.createDataFrame(rows, "session_id bigint, ts timestamp_ntz, request_id bigint, valid boolean"),
                    buckets=9).collect()
     assert {(r[0], r[1]): list(r[2:]) for r in got} == expected and len(got) == len(expected)
+
+
+def test_conversion_job_formats_each_amount_once(spark, scratch, monkeypatch):
+    formatted, plain = [], C.fixed_grouped
+    monkeypatch.setattr(C, "fixed_grouped", lambda x: formatted.append(x) or plain(x))
+    typed = edits(spark, [(i, 1, dt.datetime(2024, 1, 1, 0, i), "USD", t) for i, t in enumerate(["1234567.125", "x", "2"])])
+    resolved = RT.resolve(RT.ingest(spark.createDataFrame([], tables.RATE_FEED)))
+    PC.run_conversion(spark, typed, resolved, scratch)
+    assert sorted(formatted) == ["eur", "rub", "usd"]
+    entries = [r["entry"] for r in spark.read.parquet(f"{scratch}/history").orderBy("position").collect()]
+    assert entries[0].startswith("USD: 1 234 567.12 → EUR: ") and entries[1] == "USD: 2.00 → EUR: 1.73 → RUB: 163.00"
