@@ -61,6 +61,32 @@ def test_special_strings_as_text_or_tokens(specials):
     assert (50256 in got[0]) == specials
 
 
+def test_ids_of_any_white_space_and_punctuation():
+    from tokenizers import Tokenizer
+
+    with open(tokens.default_tokenizer(), encoding="utf-8") as file:
+        definition = file.read()
+    plain, pick = Tokenizer.from_str(definition), random.Random(3)
+    plain.encode_special_tokens = True
+    # Made up for the test: no real text mixes white space and marks like this.
+    marks = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000\0", " ", " ", "\n", *"aß½7三,.-'_”", "'s", "$%", "<|endoftext|>"]
+    texts = ["".join(pick.choices(marks, k=pick.randint(0, 12))) for _ in range(5000)]
+    got = tokens.Encoder(definition).encode([*texts, None])
+    assert [x.tolist() for x in got] == [plain.encode(t, add_special_tokens=False).ids for t in [*texts, ""]]
+
+
+def test_known_words_are_not_encoded_again(monkeypatch):
+    with open(tokens.default_tokenizer(), encoding="utf-8") as file:
+        encoder = tokens.Encoder(file.read())
+    asked, ids_of = [], encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda text: asked.append(text) or ids_of(text))
+    encoder.encode(["A title\n\nSome words,  and  others!?\n\n"])
+    assert asked
+    asked.clear()
+    encoder.encode(["Some title\n\nA words,  and  others\n\n", "A title!?\n\nSome words\n\n"])
+    assert not asked
+
+
 def test_texts_without_letters_have_no_language(spark):
     texts = ["½ ² ①", "12", None, "Words."]
     got = spark.createDataFrame([(t,) for t in texts], "text string") \
